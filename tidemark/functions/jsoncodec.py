@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_MIN = -2147483648
@@ -117,19 +117,27 @@ def decode_payload(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
 
     ``status`` is ``value`` (accepted object), ``delete`` (null payload or
     the text null) or ``reject``; ``reason`` names the problem of a reject.
-    Field values are null unless the status is ``value``.
+    Field values are null unless the status is ``value``.  As one column
+    expression the parse may be repeated per reference; ``decode_frame``
+    stages it so each payload is parsed once.
     """
     names = [n for n, _ in fields]
-    schema = ", ".join(f"`{n}` variant" for n in names) + ", `_malformed` string"
-    parsed = F.from_json(text, schema, _PARSE_OPTIONS)
-    keys = F.json_object_keys(text)
-    unknown = F.filter(keys, lambda k: ~F.array_contains(_lit_array(names), k))
+    parsed = F.from_json(text, _parse_schema(names), _PARSE_OPTIONS)
+    types = {n: F.schema_of_variant(parsed.getField(n)) for n in names}
+    return _verdict(text, parsed, F.json_object_keys(text), types, fields)
+
+
+def _parse_schema(names: Sequence[str]) -> str:
+    return ", ".join(f"`{n}` variant" for n in names) + ", `_malformed` string"
 
+
+def _verdict(text: Column, parsed: Column, keys: Column, types: dict,
+             fields: Sequence[tuple[str, str]]) -> Column:
+    names = [n for n, _ in fields]
+    unknown = F.filter(keys, lambda k: ~F.array_contains(_lit_array(names), k))
     values, reasons = [], []
     for name, kind in fields:
-        v = parsed.getField(name)
-        type_name = F.schema_of_variant(v)
-        value, reason = _FIELD_KINDS[kind](v, type_name, name)
+        value, reason = _FIELD_KINDS[kind](parsed.getField(name), types[name], name)
         values.append((name, value))
         reasons.append(reason)
 
@@ -142,7 +150,7 @@ def decode_payload(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
               F.lit("malformed JSON"))
         .when(F.size(unknown) > 0,
               F.concat(F.lit("unknown field: "), F.element_at(unknown, 1)))
-        .otherwise(F.coalesce(*reasons)) if reasons else F.lit(None)
+        .otherwise(F.coalesce(*reasons))
     )
     status = (F.when(is_delete, F.lit("delete"))
               .when(reason.isNotNull(), F.lit("reject"))
@@ -155,6 +163,58 @@ def decode_payload(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
     )
 
 
+def decode_frame(df: DataFrame, text_col: str, fields: Sequence[tuple[str, str]],
+                 out: str = "d") -> DataFrame:
+    """``df`` with ``out`` = the decoded struct of ``text_col``.
+
+    The work is staged in projections: the parse and the field names; the
+    per-field JSON types; per-field values and problems; the first problem;
+    the status.  Each stage is referenced several times by the next, so the
+    optimizer keeps them apart, every payload is parsed once and every
+    expression stays small enough for generated code.  Filters on the
+    result stay above the parse.
+    """
+    names = [n for n, _ in fields]
+    text = F.col(text_col)
+    staged = df.select("*",
+                       F.from_json(text, _parse_schema(names), _PARSE_OPTIONS).alias("__parsed"),
+                       F.json_object_keys(text).alias("__keys"))
+    staged = staged.select("*", *[F.schema_of_variant(F.col("__parsed").getField(n)).alias(f"__type_{n}")
+                                  for n in names])
+    per_field = []
+    for name, kind in fields:
+        value, reason = _FIELD_KINDS[kind](F.col("__parsed").getField(name),
+                                           F.col(f"__type_{name}"), name)
+        per_field += [value.alias(f"__value_{name}"), reason.alias(f"__reason_{name}")]
+    staged = staged.select(*df.columns, "__parsed", "__keys", *per_field)
+
+    unknown = F.filter(F.col("__keys"), lambda k: ~F.array_contains(_lit_array(names), k))
+    is_delete = text.isNull() | text.rlike(DELETE_TEXT_PATTERN)
+    parsed = F.col("__parsed")
+    reason = (
+        F.when(is_delete, F.lit(None))
+        .when(text == "", F.lit("empty payload"))
+        .when(~text.rlike(OBJECT_START_PATTERN), F.lit("not a JSON object"))
+        .when(parsed.isNull() | parsed.getField("_malformed").isNotNull(),
+              F.lit("malformed JSON"))
+        .when(F.size(unknown) > 0,
+              F.concat(F.lit("unknown field: "), F.element_at(unknown, 1)))
+        .otherwise(F.coalesce(*[F.col(f"__reason_{n}") for n in names])))
+    staged = staged.select(*df.columns, *[F.col(f"__value_{n}") for n in names],
+                           is_delete.alias("__delete"), reason.cast("string").alias("__reason"))
+    status = (F.when(F.col("__delete"), F.lit("delete"))
+              .when(F.col("__reason").isNotNull(), F.lit("reject"))
+              .otherwise(F.lit("value")))
+    staged = staged.select("*", status.alias("__status"))
+    accepted = F.col("__status") == "value"
+    verdict = F.struct(
+        F.col("__status").alias("status"), F.col("__reason").alias("reason"),
+        *[F.when(accepted, F.col(f"__value_{n}")).alias(n) for n in names])
+    # A one-row generator ends the staging: filters on the verdict are not
+    # pushed below it, so they never repeat the work above.
+    return staged.select(*df.columns, F.inline(F.array(F.struct(verdict.alias(out)))))
+
+
 def encode_payload(fields: Sequence[tuple[str, Column]]) -> Column:
     """JSON object text with every field present; nulls written as null."""
     return F.to_json(F.struct(*[c.alias(n) for n, c in fields]),

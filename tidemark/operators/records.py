@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.jsoncodec import decode_payload
+from tidemark.functions.jsoncodec import decode_frame
 from tidemark.schemas import (
     CARD_MASK,
     LOW_STOCK_BELOW,
@@ -25,7 +25,7 @@ POSITION = ["partition", "offset", "key", "ts_ms"]
 
 def with_decoded(records: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
     """Add the struct column ``d`` = decode_payload(value_text)."""
-    return records.withColumn("d", decode_payload(F.col("value_text"), fields))
+    return decode_frame(records, "value_text", fields, "d")
 
 
 def accepted(decoded: DataFrame, fields: Sequence[tuple[str, str]],

@@ -51,3 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/tidemark-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df):
+    """Materialize ``df`` in the checkpoint folder and cut its lineage.
+
+    Used where a plan reads one intermediate result several times (a
+    self-join, a carry table, a guard): the branches then read the stored
+    rows instead of recomputing the scan and decode, and a lost executor
+    costs a re-read, not a recomputation from the source.
+    """
+    return df.checkpoint(eager=True)
