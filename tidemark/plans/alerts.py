@@ -54,17 +54,15 @@ def encode_risk_products(spark: SparkSession, root: str) -> DataFrame:
         "partition", "offset", "key", "value_text")
 
 
-def run_low_stock_alerts(spark: SparkSession, root: str, out: str,
-                         below: int = LOW_STOCK_BELOW) -> None:
-    """Batch job: sink records and the quarantine in one pass over the log.
+def alert_output_rows(decoded: DataFrame, below: int = LOW_STOCK_BELOW) -> DataFrame:
+    """Sink and quarantine rows from decoded records, tagged by ``output``.
 
-    Writes ``out/output=sink`` (product-risk records in wire layout, with the
-    source position) and ``out/output=quarantine`` (rejected payloads).
+    Sink rows are product-risk records in wire layout with their source
+    position; quarantine rows carry the payload text and the reason.
     """
-    decoded = with_decoded(product_records(spark, root), PRODUCT_FIELDS)
     status = F.col("d.status")
     is_alert = (status == "value") & (F.col("d.stock") < below)
-    rows = decoded.where(is_alert | (status == "reject")).select(
+    return decoded.where(is_alert | (status == "reject")).select(
         F.when(is_alert, "sink").otherwise("quarantine").alias("output"),
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
@@ -77,8 +75,29 @@ def run_low_stock_alerts(spark: SparkSession, root: str, out: str,
         F.timestamp_millis(F.col("ts_ms")).alias("timestamp"),
         F.col("d.reason").alias("reason"),
     )
+
+
+def run_low_stock_alerts(spark: SparkSession, root: str, out: str,
+                         below: int = LOW_STOCK_BELOW) -> None:
+    """Batch job: sink records and the quarantine in one pass over the log.
+
+    Writes ``out/output=sink`` (product-risk records in wire layout, with the
+    source position) and ``out/output=quarantine`` (rejected payloads).
+    """
+    decoded = with_decoded(product_records(spark, root), PRODUCT_FIELDS)
+    rows = alert_output_rows(decoded, below)
     write_by_output(rows.sortWithinPartitions("source_partition", "source_offset"), out)
 
 
+def alerts_from_sink(sink_rows: DataFrame) -> DataFrame:
+    """Alert rows back from written sink records (for checks and readers)."""
+    schema = "id string, name string, stock int, trendProduct boolean"
+    v = F.from_json(F.col("value").cast("string"), schema)
+    return sink_rows.select(
+        F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
+        F.col("key").cast("string").alias("key"), F.unix_millis("timestamp").alias("ts_ms"),
+        *[v.getField(n).alias(n) for n in ("id", "name", "stock", "trendProduct")])
+
+
 __all__ = ["low_stock_alerts", "encode_risk_products", "run_low_stock_alerts",
            "alerts_from_products", "risk_payload", "product_records", "to_wire", "rejected"]

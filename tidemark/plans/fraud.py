@@ -161,15 +161,12 @@ def user_event_rejects(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_replace("reason", ":.*$", "").alias("reason"))
 
 
-def run_fraud_feed(spark: SparkSession, root: str, out: str,
-                   partitions: int = SINK_PARTITIONS) -> None:
-    """Batch job: feed sink, audit tap and quarantine from one read.
+def fraud_output_rows(decoded: DataFrame, partitions: int = SINK_PARTITIONS) -> DataFrame:
+    """Feed sink, audit and quarantine rows from decoded events, by ``output``.
 
-    Writes ``out/output=sink`` (fraud-monitoring records keyed by user,
-    placed by key hash), ``out/output=audit`` and ``out/output=quarantine``.
-    No output holds a card number.
+    No row holds a card number: the sink writes the mask, the audit only
+    says whether a card was present, the quarantine keeps only the size.
     """
-    decoded = with_decoded(user_records(spark, root), USER_EVENT_FIELDS)
     status = F.col("d.status")
     ok = status != "reject"
     is_feed = (status == "value") & (F.col("d.eventType") == "purchase")
@@ -178,7 +175,7 @@ def run_fraud_feed(spark: SparkSession, root: str, out: str,
         F.when(~ok, F.lit("quarantine"))))))
     out_col = F.col("output")
     key = F.when(out_col == "sink", F.col("d.userId")).otherwise(F.col("key"))
-    rows = tagged.select(
+    return tagged.select(
         "output",
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
@@ -189,11 +186,31 @@ def run_fraud_feed(spark: SparkSession, root: str, out: str,
             ("cardId", F.lit(CARD_MASK))])).cast("binary").alias("value"),
         F.timestamp_millis("ts_ms").alias("timestamp"),
         F.lit(FRAUD_TOPIC).alias("topic"),
-        F.when(out_col == "audit", F.col("d.userId")).alias("userId"),
-        F.when(out_col == "audit", F.col("d.eventType")).alias("eventType"),
-        F.when(out_col == "audit", masked_or_null(F.col("d.cardId"))).alias("card_masked"),
+        F.when(out_col != "quarantine", F.col("d.userId")).alias("userId"),
+        F.when(out_col != "quarantine", F.col("d.eventType")).alias("eventType"),
+        F.when(out_col == "audit", masked_or_null(F.col("d.cardId")))
+        .when(out_col == "sink", F.lit(CARD_MASK)).alias("card_masked"),
         F.when(out_col == "audit", status == "delete").alias("is_null"),
         F.when(out_col == "quarantine", F.char_length("value_text")).alias("value_chars"),
         F.when(out_col == "quarantine", F.regexp_replace("d.reason", ":.*$", "")).alias("reason"),
     )
+
+
+def run_fraud_feed(spark: SparkSession, root: str, out: str,
+                   partitions: int = SINK_PARTITIONS) -> None:
+    """Batch job: feed sink, audit tap and quarantine from one read.
+
+    Writes ``out/output=sink`` (fraud-monitoring records keyed by user,
+    placed by key hash), ``out/output=audit`` and ``out/output=quarantine``.
+    """
+    decoded = with_decoded(user_records(spark, root), USER_EVENT_FIELDS)
+    rows = fraud_output_rows(decoded, partitions)
     write_by_output(rows.sortWithinPartitions("source_partition", "source_offset"), out)
+
+
+def feed_from_sink(sink_rows: DataFrame) -> DataFrame:
+    """Feed rows back from written sink records."""
+    return sink_rows.select(
+        F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
+        F.unix_millis("timestamp").alias("ts_ms"), "key", "userId", "eventType",
+        F.col("card_masked").alias("cardId"))
