@@ -117,6 +117,14 @@ def compact_product_topic(spark: SparkSession, root: str) -> DataFrame:
     return compact(read_log(spark, table_path(root, "product_records")))
 
 
+# Reference SQL (DuckDB dialect) of the compaction, over a view named
+# product_records; tests compare the query with it.
+COMPACT_PRODUCT_TOPIC_SQL = """
+SELECT DISTINCT ON ("partition", key) "partition", "offset", key, value, "timestamp", headers
+FROM product_records WHERE key IS NOT NULL
+ORDER BY "partition", key, "offset" DESC"""
+
+
 def risk_table_latest(spark: SparkSession, root: str) -> DataFrame:
     risk = decode_risk_products(keyed_records(read_log(spark, table_path(root, "risk_records"))))
     return latest_per_key(risk, ["id", "name", "stock", "trendProduct"]).select(
