@@ -11,7 +11,7 @@ from collections import defaultdict
 
 import pytest
 
-from tidemark.operators.suppress import suppress
+from tidemark.operators.suppress import BufferFullError, suppress
 from tidemark.operators.tables import low_stock_changes
 from tidemark.plans.lowstock import products
 
@@ -87,9 +87,9 @@ def test_suppression_matches_walk(decoded, limit_ms):
 def test_buffer_limit_fails_exactly_when_the_walk_overflows(decoded, limit_ms):
     df, rows = decoded
     want, peak = brute_suppress(brute_changes(rows), limit_ms)
-    out = suppress(low_stock_changes(df), limit_ms=limit_ms, max_records=2)
     if max(peak.values()) > 2:
-        with pytest.raises(Exception, match="suppression buffer full"):
-            out.count()
+        with pytest.raises(BufferFullError, match="suppression buffer full"):
+            suppress(low_stock_changes(df), limit_ms=limit_ms, max_records=2).count()
     else:
+        out = suppress(low_stock_changes(df), limit_ms=limit_ms, max_records=2)
         assert sorted(tuple(r) for r in out.collect()) == want

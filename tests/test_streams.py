@@ -7,6 +7,7 @@ and the stream restarts from its checkpoint.
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import time
@@ -94,3 +95,28 @@ def test_low_stock_table_stream_equals_batch(spark, sf_small, parts, first):
                              streams.low_stock_table_stream_job, parts, first)
     got = read_outputs(spark, f"{work}/out", "sink").select(*lowstock.TABLE_COLUMNS)
     assert _rows(got) == _rows(lowstock.low_stock_table(spark, sf_small))
+
+
+def test_low_stock_table_stream_fails_on_overflow(spark):
+    # Made-up product log: three keys turn low within 20 ms on one partition.
+    import datetime as dt
+    import pyarrow as pa
+
+    from tidemark.schemas import WIRE
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [{"key": k.encode(), "value": json.dumps({"id": k, "name": "n", "stock": 1}).encode(),
+             "topic": "bo-product", "partition": 0, "offset": i,
+             "timestamp": base + dt.timedelta(milliseconds=10 * i), "timestampType": 0,
+             "headers": []} for i, k in enumerate(["a", "b", "c"])]
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32()),
+                        ("headers", pa.list_(pa.struct([("key", pa.string()), ("value", pa.binary())])))])
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(feed, "log-0.parquet"))
+    assert len(WIRE.fields) == len(schema)
+    with pytest.raises(Exception, match="suppression buffer full: partition 0"):
+        streams.low_stock_table_stream_job(spark, read_log_stream(spark, feed),
+                                           os.path.join(scratch, "work"))
