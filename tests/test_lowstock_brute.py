@@ -93,3 +93,19 @@ def test_buffer_limit_fails_exactly_when_the_walk_overflows(decoded, limit_ms):
     else:
         out = suppress(low_stock_changes(df), limit_ms=limit_ms, max_records=2)
         assert sorted(tuple(r) for r in out.collect()) == want
+
+
+def test_walk_across_small_arrow_batches(spark, decoded):
+    df, rows = decoded
+    want, _ = brute_suppress(brute_changes(rows), 1000)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        out = suppress(low_stock_changes(df), limit_ms=1000)
+        got = sorted(tuple(r) for r in out.select(
+            "partition", "key", "emit_offset", "offset", "ts_ms", "id", "name", "stock",
+            "deleted").collect())
+    finally:
+        spark.conf.set(key, old)
+    assert got == want
