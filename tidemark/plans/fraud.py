@@ -200,12 +200,14 @@ def run_fraud_feed(spark: SparkSession, root: str, out: str,
                    partitions: int = SINK_PARTITIONS) -> None:
     """Batch job: feed sink, audit tap and quarantine from one read.
 
-    Writes ``out/output=sink`` (fraud-monitoring records keyed by user,
-    placed by key hash), ``out/output=audit`` and ``out/output=quarantine``.
+    Writes ``out/output=sink/sink_partition=<n>`` (fraud-monitoring records
+    keyed by user, placed by key hash, in source order within each file),
+    ``out/output=audit`` and ``out/output=quarantine``.
     """
     decoded = with_decoded(user_records(spark, root), USER_EVENT_FIELDS)
     rows = fraud_output_rows(decoded, partitions)
-    write_by_output(rows.sortWithinPartitions("source_partition", "source_offset"), out)
+    write_by_output(rows.sortWithinPartitions("source_partition", "source_offset"), out,
+                    "output", "sink_partition")
 
 
 def feed_from_sink(sink_rows: DataFrame) -> DataFrame:

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.jsoncodec import DELETE_TEXT, encode_payload
 from tidemark.operators.ordered import DEFAULT_BLOCK
-from tidemark.operators.records import PRODUCT_FIELDS, RISK_FIELDS, decode_products, decode_risk_products, rejected, with_decoded
+from tidemark.operators.records import (
+    PRODUCT_FIELDS,
+    decode_products,
+    decode_risk_products,
+    filter_low_stock,
+    rejected,
+    to_risk_product,
+    with_decoded,
+)
 from tidemark.operators.suppress import DEFAULT_LIMIT_MS, suppress
 from tidemark.operators.tables import (
     compact,
@@ -29,6 +37,7 @@ from tidemark.plans.alerts import product_records
 from tidemark.schemas import LOW_STOCK_BELOW, RISK_TOPIC
 from tidemark.session import stage
 from tidemark.sources.logs import keyed_records, read_log, table_path
+from tidemark.sources.sinks import write_keyed_folder
 
 ONE_DAY_MS = 86_400_000
 REFERENCE_MAX_RECORDS = 2
@@ -149,35 +158,27 @@ def run_low_stock_table(spark: SparkSession, root: str, out: str,
     ``out/product-store`` (the materialized product table).  With a buffer
     limit, an overflow fails the job before the sink is committed.
     """
-    decoded = with_decoded(product_records(spark, root), PRODUCT_FIELDS).persist()
-    try:
-        accepted = decoded.where(F.col("d.status") != "reject").select(
-            "partition", "offset", "key", "ts_ms",
-            *[F.col(f"d.{n}").alias(n) for n, _ in PRODUCT_FIELDS],
-            (F.col("d.status") == "delete").alias("deleted"))
-        changes = low_stock_changes(accepted)
-        table = as_risk_table(suppress(changes, limit_ms, max_records).select(*SUPPRESSED_COLUMNS))
-        sink = outgoing_records(table).select(
-            F.col("key").cast("binary").alias("key"),
-            F.col("value_text").cast("binary").alias("value"),
-            F.lit(RISK_TOPIC).alias("topic"),
-            F.timestamp_millis("ts_ms").alias("timestamp"),
-            "partition", "emit_offset")
-        (sink.repartition("partition", "key").sortWithinPartitions("partition", "key", "emit_offset")
-         .write.mode("overwrite").parquet(f"{out}/sink"))
-        rejected(decoded).write.mode("overwrite").parquet(f"{out}/quarantine")
-        table_latest(accepted).write.mode("overwrite").parquet(f"{out}/product-store")
-    finally:
-        decoded.unpersist()
+    decoded = stage(with_decoded(product_records(spark, root), PRODUCT_FIELDS))
+    accepted = decoded.where(F.col("d.status") != "reject").select(
+        "partition", "offset", "key", "ts_ms",
+        *[F.col(f"d.{n}").alias(n) for n, _ in PRODUCT_FIELDS],
+        (F.col("d.status") == "delete").alias("deleted"))
+    rejected(decoded).write.mode("overwrite").parquet(f"{out}/quarantine")
+    table_latest(accepted).write.mode("overwrite").parquet(f"{out}/product-store")
+    changes = low_stock_changes(accepted.where(F.col("key").isNotNull()))
+    table = as_risk_table(suppress(changes, limit_ms, max_records).select(*SUPPRESSED_COLUMNS))
+    sink = outgoing_records(table).select(
+        "key", F.col("value_text").cast("binary").alias("value"),
+        F.lit(RISK_TOPIC).alias("topic"), F.timestamp_millis("ts_ms").alias("timestamp"),
+        "partition", "emit_offset")
+    write_keyed_folder(sink, f"{out}/sink", ["emit_offset"])
 
 
 def filter_low_stock_query(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators.records import filter_low_stock
     return filter_low_stock(products(spark, root)).select(
         "partition", "offset", "key", "ts_ms", "id", "name", "stock")
 
 
 def map_risk_product_query(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators.records import to_risk_product
     return to_risk_product(products(spark, root).where(~F.col("deleted"))).select(
         "partition", "offset", "key", "ts_ms", "id", "name", "stock", "trendProduct")

@@ -6,3 +6,5 @@ from tidemark.sources.logs import (
     read_log_stream,
     table_path,
 )
+
+__all__ = ["keyed_records", "read_log", "read_log_stream", "table_path"]
