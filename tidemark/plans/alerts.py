@@ -76,6 +76,17 @@ def alert_output_rows(decoded: DataFrame, below: int = LOW_STOCK_BELOW) -> DataF
     )
 
 
+def in_source_order(rows: DataFrame) -> DataFrame:
+    """Rows as contiguous, ordered runs of (output, source partition, offset).
+
+    Range partitioning keeps a busy source partition spread over several
+    tasks while every file holds one ordered run, so reading files in name
+    order gives each partition's records in offset order.
+    """
+    order = ["output", "source_partition", "source_offset"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def run_low_stock_alerts(spark: SparkSession, root: str, out: str,
                          below: int = LOW_STOCK_BELOW) -> None:
     """Batch job: sink records and the quarantine in one pass over the log.
@@ -84,8 +95,7 @@ def run_low_stock_alerts(spark: SparkSession, root: str, out: str,
     source position) and ``out/output=quarantine`` (rejected payloads).
     """
     decoded = with_decoded(product_records(spark, root), PRODUCT_FIELDS)
-    rows = alert_output_rows(decoded, below)
-    write_by_output(rows.sortWithinPartitions("source_partition", "source_offset"), out)
+    write_by_output(in_source_order(alert_output_rows(decoded, below)), out)
 
 
 def alerts_from_sink(sink_rows: DataFrame) -> DataFrame:

@@ -196,6 +196,16 @@ def fraud_output_rows(decoded: DataFrame, partitions: int = SINK_PARTITIONS) ->
     )
 
 
+def in_key_order(rows: DataFrame) -> DataFrame:
+    """Rows as contiguous runs of (output, sink partition, key, source position).
+
+    Each file holds one ordered run, so a key's records keep their source
+    order within its sink partition, and a hot user spans several tasks.
+    """
+    order = ["output", "sink_partition", "key", "source_partition", "source_offset"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def run_fraud_feed(spark: SparkSession, root: str, out: str,
                    partitions: int = SINK_PARTITIONS) -> None:
     """Batch job: feed sink, audit tap and quarantine from one read.
@@ -205,8 +215,7 @@ def run_fraud_feed(spark: SparkSession, root: str, out: str,
     ``out/output=audit`` and ``out/output=quarantine``.
     """
     decoded = with_decoded(user_records(spark, root), USER_EVENT_FIELDS)
-    rows = fraud_output_rows(decoded, partitions)
-    write_by_output(rows.sortWithinPartitions("source_partition", "source_offset"), out,
+    write_by_output(in_key_order(fraud_output_rows(decoded, partitions)), out,
                     "output", "sink_partition")
 
 

@@ -98,4 +98,5 @@ def keyed_records(wire: DataFrame, keep_headers: bool = False,
         cols.append(F.col("headers"))
     if keep_topic:
         cols.insert(0, F.col("topic"))
-    return distinct_positions(wire).select(*cols)
+    # Project first: the de-duplication then shuffles only what is kept.
+    return distinct_positions(wire.select(*cols))
