@@ -71,12 +71,13 @@ def test_changes_match_walk(decoded):
     assert got == want
 
 
+@pytest.mark.parametrize("slices", [1, 5, 61])
 @pytest.mark.parametrize("limit_ms", [1000, 60_000, 86_400_000])
-def test_suppression_matches_walk(decoded, limit_ms):
+def test_suppression_matches_walk(decoded, limit_ms, slices):
     df, rows = decoded
     want, _ = brute_suppress(brute_changes(rows), limit_ms)
     out = suppress(low_stock_changes(df), limit_ms=limit_ms, time_bucket_ms=600_000,
-                   block_size=256)
+                   block_size=256, slices=slices)
     got = sorted(tuple(r) for r in out.select(
         "partition", "key", "emit_offset", "offset", "ts_ms", "id", "name", "stock",
         "deleted").collect())
