@@ -9,7 +9,7 @@ JSON upserts and ``null`` deletes, in per-key order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.jsoncodec import DELETE_TEXT, encode_payload
@@ -106,12 +106,16 @@ def low_stock_daily_digest(spark: SparkSession, root: str) -> DataFrame:
     return low_stock_table(spark, root, ONE_DAY_MS, None)
 
 
-def outgoing_records(table: DataFrame) -> DataFrame:
-    """Changes as sink records: JSON for an upsert, the text null for a delete."""
-    value = F.when(F.col("deleted"), F.lit(DELETE_TEXT)).otherwise(encode_payload([
+def sink_value() -> Column:
+    """Sink payload of a table change: JSON for an upsert, the text null for a delete."""
+    return F.when(F.col("deleted"), F.lit(DELETE_TEXT)).otherwise(encode_payload([
         ("id", F.col("id")), ("name", F.col("name")), ("stock", F.col("stock")),
         ("trendProduct", F.col("trendProduct"))]))
-    return table.select("partition", "key", "emit_offset", "ts_ms", value.alias("value_text"))
+
+
+def outgoing_records(table: DataFrame) -> DataFrame:
+    """Changes as sink records: partition, key, emit_offset, ts_ms, value_text."""
+    return table.select("partition", "key", "emit_offset", "ts_ms", sink_value().alias("value_text"))
 
 
 def table_to_stream(spark: SparkSession, root: str) -> DataFrame:

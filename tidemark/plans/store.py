@@ -41,7 +41,8 @@ def offset_batches(decoded: DataFrame, batches: int) -> DataFrame:
     """Number each record with its batch: equal offset ranges per partition."""
     bounds = decoded.groupBy("partition").agg(
         F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    return decoded.join(bounds, "partition").withColumn(
+    # One row per partition: bounded by the partition count.
+    return decoded.join(F.broadcast(bounds), "partition").withColumn(
         "batch", F.floor((F.col("offset") - F.col("lo")) * F.lit(batches)
                          / (F.col("hi") - F.col("lo") + 1)).cast("int")).drop("lo", "hi")
 

@@ -8,6 +8,7 @@ machine-local folder: on a cluster that folder must be shared storage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,18 +34,23 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, state and intermediate tables."""
-    path = None
-    try:
-        path = spark.sparkContext.getCheckpointDir()
-    except Exception:  # older clients have no getter
-        path = None
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints, state and intermediate tables.
+
+    Read from the session (``SparkContext`` checkpoint folder, else the
+    ``spark.checkpoint.dir`` setting).  Only a local-mode session with
+    neither gets a fresh scratch folder of its own; on a cluster the
+    setting is required, since a machine-local folder would not be shared.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "No checkpoint folder is configured: set spark.checkpoint.dir "
-            "(or call SparkContext.setCheckpointDir) to shared storage.")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No checkpoint folder is configured: set spark.checkpoint.dir "
+                "(or call SparkContext.setCheckpointDir) to shared storage.")
+        path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -61,4 +67,5 @@ def stage(df):
     rows instead of recomputing the scan and decode, and a lost executor
     costs a re-read, not a recomputation from the source.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
