@@ -19,15 +19,15 @@ from tidemark.operators.records import (
     with_decoded,
 )
 from tidemark.schemas import LOW_STOCK_BELOW, RISK_TOPIC
-from tidemark.sources.logs import keyed_records, read_log, table_path
+from tidemark.sources.logs import distinct_positions, keyed_records, read_log, table_path
 from tidemark.sources.sinks import write_by_output
 
 ALERT_COLUMNS = ["partition", "offset", "key", "ts_ms", "id", "name", "stock", "trendProduct"]
 
 
-def product_records(spark: SparkSession, root: str) -> DataFrame:
-    """The bo-product log as keyed records, each position once."""
-    return keyed_records(read_log(spark, table_path(root, "product_records")))
+def product_records(spark: SparkSession, root: str, once: bool = True) -> DataFrame:
+    """The bo-product log as keyed records (each position once unless ``once`` is false)."""
+    return keyed_records(read_log(spark, table_path(root, "product_records")), once=once)
 
 
 def alerts_from_products(products: DataFrame, below: int = LOW_STOCK_BELOW) -> DataFrame:
@@ -36,8 +36,13 @@ def alerts_from_products(products: DataFrame, below: int = LOW_STOCK_BELOW) -> D
 
 
 def low_stock_alerts(spark: SparkSession, root: str, below: int = LOW_STOCK_BELOW) -> DataFrame:
-    """Alerts over the whole product log under ``root``."""
-    return alerts_from_products(decode_products(product_records(spark, root)), below)
+    """Alerts over the whole product log under ``root``.
+
+    Replayed copies are dropped after the filter, so only alerts are
+    shuffled for it.
+    """
+    products = decode_products(product_records(spark, root, once=False))
+    return distinct_positions(alerts_from_products(products, below))
 
 
 def risk_payload(df: DataFrame) -> DataFrame:
@@ -94,8 +99,9 @@ def run_low_stock_alerts(spark: SparkSession, root: str, out: str,
     Writes ``out/output=sink`` (product-risk records in wire layout, with the
     source position) and ``out/output=quarantine`` (rejected payloads).
     """
-    decoded = with_decoded(product_records(spark, root), PRODUCT_FIELDS)
-    write_by_output(in_source_order(alert_output_rows(decoded, below)), out)
+    decoded = with_decoded(product_records(spark, root, once=False), PRODUCT_FIELDS)
+    rows = alert_output_rows(decoded, below).dropDuplicates(["source_partition", "source_offset"])
+    write_by_output(in_source_order(rows), out)
 
 
 def alerts_from_sink(sink_rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from tidemark.operators.records import (
     with_decoded,
 )
 from tidemark.schemas import CARD_MASK, FRAUD_TOPIC
-from tidemark.sources.logs import keyed_records, read_log, table_path
+from tidemark.sources.logs import distinct_positions, keyed_records, read_log, table_path
 from tidemark.sources.sinks import write_by_output
 
 FEED_COLUMNS = ["partition", "offset", "ts_ms", "key", "userId", "eventType", "cardId"]
@@ -33,13 +33,13 @@ AUDIT_COLUMNS = ["partition", "offset", "key", "ts_ms", "userId", "eventType",
 SINK_PARTITIONS = 6
 
 
-def user_records(spark: SparkSession, root: str) -> DataFrame:
-    """The user-events log as keyed records, each position once."""
-    return keyed_records(read_log(spark, table_path(root, "user_records")))
+def user_records(spark: SparkSession, root: str, once: bool = True) -> DataFrame:
+    """The user-events log as keyed records (each position once unless ``once`` is false)."""
+    return keyed_records(read_log(spark, table_path(root, "user_records")), once=once)
 
 
-def user_events(spark: SparkSession, root: str) -> DataFrame:
-    return decode_user_events(user_records(spark, root))
+def user_events(spark: SparkSession, root: str, once: bool = True) -> DataFrame:
+    return decode_user_events(user_records(spark, root, once))
 
 
 def feed_from_events(events: DataFrame) -> DataFrame:
@@ -49,13 +49,15 @@ def feed_from_events(events: DataFrame) -> DataFrame:
 
 
 def fraud_feed(spark: SparkSession, root: str) -> DataFrame:
-    return feed_from_events(user_events(spark, root))
+    """The feed over the whole log; replayed copies are dropped after the
+    purchase filter, so only purchases are shuffled for it."""
+    return distinct_positions(feed_from_events(user_events(spark, root, once=False)))
 
 
 def filter_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Decoded events of type exactly ``purchase``, card not yet masked."""
-    return filter_event_type(user_events(spark, root), "purchase").select(
-        "partition", "offset", "key", "ts_ms", "userId", "eventType", "cardId")
+    return distinct_positions(filter_event_type(user_events(spark, root, once=False), "purchase").select(
+        "partition", "offset", "key", "ts_ms", "userId", "eventType", "cardId"))
 
 
 def mask_cards(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +156,8 @@ def sink_partition_load(spark: SparkSession, root: str,
 
 def user_event_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected user-event payloads: size and reason, never the text itself."""
-    bad = rejected(with_decoded(user_records(spark, root), USER_EVENT_FIELDS))
+    bad = distinct_positions(rejected(with_decoded(user_records(spark, root, once=False),
+                                                    USER_EVENT_FIELDS)))
     return bad.select(
         "partition", "offset", "key", "ts_ms",
         F.coalesce(F.char_length("value_text"), F.lit(0)).cast("int").alias("value_chars"),

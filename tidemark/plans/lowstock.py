@@ -36,7 +36,7 @@ from tidemark.operators.tables import (
 from tidemark.plans.alerts import product_records
 from tidemark.schemas import LOW_STOCK_BELOW, RISK_TOPIC
 from tidemark.session import stage
-from tidemark.sources.logs import keyed_records, read_log, table_path
+from tidemark.sources.logs import distinct_positions, keyed_records, read_log, table_path
 from tidemark.sources.sinks import write_keyed_folder
 
 ONE_DAY_MS = 86_400_000
@@ -149,7 +149,9 @@ def decode_risk_products_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return rejected(with_decoded(product_records(spark, root), PRODUCT_FIELDS))
+    """Rejected payloads; copies are dropped after the decode, when few rows remain."""
+    return distinct_positions(rejected(with_decoded(product_records(spark, root, once=False),
+                                                    PRODUCT_FIELDS)))
 
 
 def run_low_stock_table(spark: SparkSession, root: str, out: str,
@@ -179,8 +181,9 @@ def run_low_stock_table(spark: SparkSession, root: str, out: str,
 
 
 def filter_low_stock_query(spark: SparkSession, root: str) -> DataFrame:
-    return filter_low_stock(products(spark, root)).select(
-        "partition", "offset", "key", "ts_ms", "id", "name", "stock")
+    decoded = decode_products(product_records(spark, root, once=False))
+    return distinct_positions(filter_low_stock(decoded).select(
+        "partition", "offset", "key", "ts_ms", "id", "name", "stock"))
 
 
 def map_risk_product_query(spark: SparkSession, root: str) -> DataFrame:

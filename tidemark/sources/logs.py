@@ -80,12 +80,16 @@ def distinct_positions(wire: DataFrame) -> DataFrame:
 
 
 def keyed_records(wire: DataFrame, keep_headers: bool = False,
-                  keep_topic: bool = False) -> DataFrame:
+                  keep_topic: bool = False, once: bool = True) -> DataFrame:
     """Wire rows as keyed records with text key and payload.
 
     Columns: partition, offset, key, ts_ms, value_text (null for a
     tombstone, '' for an empty payload) and optionally topic and headers.
     Each (partition, offset) appears once; nothing is decoded or filtered.
+    With ``once=False`` replayed copies are kept: a job whose per-record
+    work and filters run first can drop them later (``distinct_positions``),
+    when far fewer rows are left to shuffle.  Copies are equal rows, so the
+    result is the same.
     """
     cols = [
         F.col("partition"),
@@ -99,4 +103,5 @@ def keyed_records(wire: DataFrame, keep_headers: bool = False,
     if keep_topic:
         cols.insert(0, F.col("topic"))
     # Project first: the de-duplication then shuffles only what is kept.
-    return distinct_positions(wire.select(*cols))
+    projected = wire.select(*cols)
+    return distinct_positions(projected) if once else projected
