@@ -120,3 +120,14 @@ def test_low_stock_table_stream_fails_on_overflow(spark):
     with pytest.raises(Exception, match="suppression buffer full: partition 0"):
         streams.low_stock_table_stream_job(spark, read_log_stream(spark, feed),
                                            os.path.join(scratch, "work"))
+
+
+def test_source_stream_equals_read(spark, sf_small):
+    from tidemark.plans.logs import read_product_records
+    got = streams.source_stream(spark, sf_small)
+    want = read_product_records(spark, sf_small).drop("headers")
+    assert _rows(got) == _rows(want)
+
+
+def test_sink_roundtrip(spark, sf_small):
+    assert _rows(alerts.sink_roundtrip(spark, sf_small)) == _rows(alerts.low_stock_alerts(spark, sf_small))

@@ -19,6 +19,7 @@ from tidemark.operators.records import (
     with_decoded,
 )
 from tidemark.schemas import LOW_STOCK_BELOW, RISK_TOPIC
+from tidemark.session import new_work_dir
 from tidemark.sources.logs import distinct_positions, keyed_records, read_log, table_path
 from tidemark.sources.sinks import write_by_output
 
@@ -114,3 +115,13 @@ def alerts_from_sink(sink_rows: DataFrame) -> DataFrame:
         *[v.getField(n).alias(n) for n in ("id", "name", "stock", "trendProduct")])
 
 
+def sink_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts written to a product-risk sink folder and read back.
+
+    Runs the batch job into a fresh folder under the checkpoint root and
+    decodes the written records, which must give the alerts again: keys,
+    timestamps, positions and payload fields all survive the sink.
+    """
+    out = new_work_dir(spark, "alerts-sink")
+    run_low_stock_alerts(spark, root, out)
+    return alerts_from_sink(spark.read.parquet(out).where(F.col("output") == "sink"))
