@@ -47,9 +47,8 @@ _PARSE_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
-_JSON_WS = "[ \\t\\n\\r]*"
-DELETE_TEXT_PATTERN = f"^{_JSON_WS}null{_JSON_WS}$"
-OBJECT_START_PATTERN = f"^{_JSON_WS}\\{{"
+# The four white-space characters JSON allows around values.
+_JSON_SPACE = " \t\n\r"
 
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -134,18 +133,18 @@ def _parse_schema(names: Sequence[str]) -> str:
 def _verdict(text: Column, parsed: Column, keys: Column, types: dict,
              fields: Sequence[tuple[str, str]]) -> Column:
     names = [n for n, _ in fields]
-    unknown = F.filter(keys, lambda k: ~F.array_contains(_lit_array(names), k))
+    unknown = F.array_except(keys, _lit_array(names))
     values, reasons = [], []
     for name, kind in fields:
         value, reason = _FIELD_KINDS[kind](parsed.getField(name), types[name], name)
         values.append((name, value))
         reasons.append(reason)
 
-    is_delete = text.isNull() | text.rlike(DELETE_TEXT_PATTERN)
+    is_delete = text.isNull() | (F.trim(text, F.lit(_JSON_SPACE)) == "null")
     reason = (
         F.when(is_delete, F.lit(None))
         .when(text == "", F.lit("empty payload"))
-        .when(~text.rlike(OBJECT_START_PATTERN), F.lit("not a JSON object"))
+        .when(F.substring(F.ltrim(text, F.lit(_JSON_SPACE)), 1, 1) != "{", F.lit("not a JSON object"))
         .when(parsed.isNull() | parsed.getField("_malformed").isNotNull(),
               F.lit("malformed JSON"))
         .when(F.size(unknown) > 0,
@@ -188,13 +187,13 @@ def decode_frame(df: DataFrame, text_col: str, fields: Sequence[tuple[str, str]]
         per_field += [value.alias(f"__value_{name}"), reason.alias(f"__reason_{name}")]
     staged = staged.select(*df.columns, "__parsed", "__keys", *per_field)
 
-    unknown = F.filter(F.col("__keys"), lambda k: ~F.array_contains(_lit_array(names), k))
-    is_delete = text.isNull() | text.rlike(DELETE_TEXT_PATTERN)
+    unknown = F.array_except(F.col("__keys"), _lit_array(names))
+    is_delete = text.isNull() | (F.trim(text, F.lit(_JSON_SPACE)) == "null")
     parsed = F.col("__parsed")
     reason = (
         F.when(is_delete, F.lit(None))
         .when(text == "", F.lit("empty payload"))
-        .when(~text.rlike(OBJECT_START_PATTERN), F.lit("not a JSON object"))
+        .when(F.substring(F.ltrim(text, F.lit(_JSON_SPACE)), 1, 1) != "{", F.lit("not a JSON object"))
         .when(parsed.isNull() | parsed.getField("_malformed").isNotNull(),
               F.lit("malformed JSON"))
         .when(F.size(unknown) > 0,
