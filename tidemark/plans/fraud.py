@@ -39,6 +39,7 @@ def user_records(spark: SparkSession, root: str, once: bool = True) -> DataFrame
 
 
 def user_events(spark: SparkSession, root: str, once: bool = True) -> DataFrame:
+    """Decoded user events: partition, offset, key, ts_ms, userId, eventType, cardId, is_null."""
     return decode_user_events(user_records(spark, root, once))
 
 
@@ -61,18 +62,21 @@ def filter_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mask_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded events (null events excluded) with every card number replaced by the mask."""
     events = user_events(spark, root).where(~F.col("is_null"))
     return mask_card(events).select(
         "partition", "offset", "key", "ts_ms", "userId", "eventType", "cardId")
 
 
 def rekey_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded events (null events excluded) keyed by user id; old_key keeps the record key."""
     events = user_events(spark, root).where(~F.col("is_null"))
     return rekey(events, F.col("userId"), keep_old_as="old_key").select(
         "partition", "offset", "key", "old_key", "ts_ms", "userId", "eventType", "cardId")
 
 
 def masked_or_null(card: Column) -> Column:
+    """The mask where a card is present, null where none is."""
     return F.when(card.isNotNull(), F.lit(CARD_MASK))
 
 
@@ -82,6 +86,7 @@ def audit_from_events(events: DataFrame) -> DataFrame:
 
 
 def tap_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The audit tap: one entry per decoded event, card numbers masked."""
     return audit_from_events(user_events(spark, root))
 
 
@@ -106,6 +111,7 @@ def branches(events: DataFrame) -> DataFrame:
 
 
 def fan_out(spark: SparkSession, root: str) -> DataFrame:
+    """Both consumers of one read, told apart by branch (audit or feed)."""
     return branches(user_events(spark, root)).select(
         "branch", "partition", "offset", "key", "userId", "eventType", "cardId")
 
@@ -118,6 +124,7 @@ def user_payload(df: DataFrame) -> DataFrame:
 
 
 def encode_user_events(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows as fraud-monitoring payloads: partition, offset, key, value_text."""
     return user_payload(fraud_feed(spark, root)).select("partition", "offset", "key", "value_text")
 
 

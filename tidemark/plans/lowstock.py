@@ -48,14 +48,17 @@ SUPPRESSED_COLUMNS = ["partition", "key", "emit_offset", "offset", "ts_ms", "id"
 
 
 def products(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded product records (values and deletes), each position once."""
     return decode_products(product_records(spark, root))
 
 
 def table_latest_query(spark: SparkSession, root: str) -> DataFrame:
+    """The product table: latest product per (partition, key), deletes removed."""
     return table_latest(products(spark, root))
 
 
 def low_stock_snapshot_query(spark: SparkSession, root: str) -> DataFrame:
+    """Current low-stock products: the latest value per key with stock below 10."""
     return low_stock_snapshot(products(spark, root)).select(
         "partition", "key", "id", "name", "stock", "offset", "ts_ms", "trendProduct")
 
@@ -68,27 +71,32 @@ def table_filter(spark: SparkSession, root: str, block_size: int = DEFAULT_BLOCK
 
 
 def table_map_values(spark: SparkSession, root: str) -> DataFrame:
+    """The low-stock changelog as risk products; deletes stay deletes."""
     return map_risk_values(table_filter(spark, root)).select(
         "partition", "offset", "key", "ts_ms", "id", "name", "stock", "trendProduct", "deleted")
 
 
 def suppressed_changes(spark: SparkSession, root: str, limit_ms: int,
                        max_records: int | None) -> DataFrame:
+    """The low-stock changelog after suppression, with an optional buffer limit."""
     return suppress(table_filter(spark, root), limit_ms=limit_ms,
                     max_records=max_records).select(*SUPPRESSED_COLUMNS)
 
 
 def suppress_time_limit(spark: SparkSession, root: str,
                         limit_ms: int = DEFAULT_LIMIT_MS) -> DataFrame:
+    """The low-stock changelog held per key for ``limit_ms`` of stream time."""
     return suppressed_changes(spark, root, limit_ms, None)
 
 
 def suppress_bounded(spark: SparkSession, root: str, limit_ms: int = DEFAULT_LIMIT_MS,
                      max_records: int = REFERENCE_MAX_RECORDS) -> DataFrame:
+    """Suppression with a buffer limit: fails when too many keys wait in a partition."""
     return suppressed_changes(spark, root, limit_ms, max_records)
 
 
 def as_risk_table(suppressed: DataFrame) -> DataFrame:
+    """Suppressed changes in the low-stock table's column layout."""
     return map_risk_values(suppressed).select(*TABLE_COLUMNS)
 
 
@@ -99,10 +107,12 @@ def low_stock_table(spark: SparkSession, root: str, limit_ms: int = DEFAULT_LIMI
 
 
 def low_stock_table_unbounded(spark: SparkSession, root: str) -> DataFrame:
+    """The low-stock table at one second with no limit on waiting keys."""
     return low_stock_table(spark, root, DEFAULT_LIMIT_MS, None)
 
 
 def low_stock_daily_digest(spark: SparkSession, root: str) -> DataFrame:
+    """The low-stock table coalesced over one day of stream time per key."""
     return low_stock_table(spark, root, ONE_DAY_MS, None)
 
 
@@ -119,14 +129,17 @@ def outgoing_records(table: DataFrame) -> DataFrame:
 
 
 def table_to_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of the low-stock table as an outgoing keyed record."""
     return outgoing_records(low_stock_table_unbounded(spark, root))
 
 
 def low_stock_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Periods each key spent in the low-stock table."""
     return episodes(table_filter(spark, root))
 
 
 def compact_product_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The product log compacted to the newest record per key and partition."""
     return compact(read_log(spark, table_path(root, "product_records")))
 
 
@@ -139,12 +152,14 @@ ORDER BY "partition", key, "offset" DESC"""
 
 
 def risk_table_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The current risk table rebuilt from the product-risk log."""
     risk = decode_risk_products(keyed_records(read_log(spark, table_path(root, "risk_records"))))
     return latest_per_key(risk, ["id", "name", "stock", "trendProduct"]).select(
         "partition", "key", "id", "name", "stock", "trendProduct", "offset", "ts_ms")
 
 
 def decode_risk_products_query(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded product-risk records (values and deletes), each position once."""
     return decode_risk_products(keyed_records(read_log(spark, table_path(root, "risk_records"))))
 
 
@@ -181,11 +196,13 @@ def run_low_stock_table(spark: SparkSession, root: str, out: str,
 
 
 def filter_low_stock_query(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded product updates with stock below 10."""
     decoded = decode_products(product_records(spark, root, once=False))
     return distinct_positions(filter_low_stock(decoded).select(
         "partition", "offset", "key", "ts_ms", "id", "name", "stock"))
 
 
 def map_risk_product_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every decoded product update as a risk product with the trend flag set."""
     return to_risk_product(products(spark, root).where(~F.col("deleted"))).select(
         "partition", "offset", "key", "ts_ms", "id", "name", "stock", "trendProduct")

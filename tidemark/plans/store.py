@@ -56,4 +56,5 @@ def materialize(spark: SparkSession, root: str, store_path: str, batches: int =
 
 
 def product_store_materialize(spark: SparkSession, root: str) -> DataFrame:
+    """The product store built by merging the log batch by batch."""
     return materialize(spark, root, new_work_dir(spark, "product-store"))
