@@ -61,7 +61,7 @@ def _int32(v):
             return False, None
         return True, int(d)
     if isinstance(v, str):
-        if re.fullmatch(r"[+-]?[0-9]{1,19}", v):
+        if re.fullmatch(r"[+-]?[0-9]+", v):
             n = int(v)
             if INT_MIN <= n <= INT_MAX:
                 return True, n

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.reference_codec import decode as ref_decode
-from tidemark.functions.jsoncodec import decode_payload, encode_payload
+from tidemark.functions.jsoncodec import decode_frame, encode_payload
 from tidemark.schemas import PRODUCT_FIELDS, RISK_FIELDS, USER_EVENT_FIELDS
 
 # Hand-made payloads covering every rule, including broken ones.
@@ -53,6 +53,9 @@ EDGE_PAYLOADS = [
     '{"id":"1","name":"Größe","stock":-1}',
     '{"id":"1","name":"a","stock":5,}',
     '{"id":"1","name":"a","stock":05}',
+    '{"id":"1","name":"a","stock":"0000000000000000000000000007"}',
+    '{"id":"1","name":"a","stock":"-0000000000000000000000000007"}',
+    '{"id":"1","name":"a","stock":"99999999999999999999999999"}',
     '{"id":"1","name":"a","stock":5,"trendProduct":false}',
     '{"id":"1","name":"a","stock":5,"trendProduct":"true"}',
     '{"id":"1","name":"a","stock":5,"trendProduct":null}',
@@ -66,7 +69,7 @@ EDGE_PAYLOADS = [
 
 def _spark_decode(spark, payloads, fields):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, t string")
-    out = df.select("i", decode_payload(F.col("t"), fields).alias("d")).orderBy("i").collect()
+    out = decode_frame(df, "t", fields).orderBy("i").collect()
     return [(r.d.status, None if r.d.status != "value" else
              {n: r.d[n] for n, _ in fields}) for r in out]
 
@@ -96,8 +99,8 @@ def test_table_payloads_match_reference(spark, request, folder, table, fields):
 
 
 def test_every_reject_has_a_reason(spark):
-    got = spark.createDataFrame([(p,) for p in EDGE_PAYLOADS], "t string").select(
-        decode_payload(F.col("t"), PRODUCT_FIELDS).alias("d"))
+    got = spark.createDataFrame([(p,) for p in EDGE_PAYLOADS], "t string")
+    got = decode_frame(got, "t", PRODUCT_FIELDS)
     assert got.where("(d.status = 'reject') != (d.reason is not null)").count() == 0
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import os
 import tempfile
-import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -18,9 +17,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import alerts, fraud, lowstock, streams
-from tidemark.plans.store import STORE_SCHEMA
+from tidemark.plans.store import read_store
 from tidemark.sources.logs import read_log_stream
-from tidemark.streaming import versions
 from tidemark.streaming.runner import read_outputs
 
 
@@ -38,7 +36,10 @@ def _split(src: str, dest: str, parts: int):
     return files
 
 
-def _run_in_two_steps(spark, src, job, parts=5, first=2):
+ORDERS = {"in order": lambda i: i, "swapped": lambda i: i ^ 1, "equal times": lambda i: 0}
+
+
+def _run_in_two_steps(spark, src, job, parts=5, first=2, order="in order"):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     staging, feed, work = (os.path.join(scratch, d) for d in ("staging", "feed", "work"))
     os.makedirs(staging)
@@ -46,9 +47,11 @@ def _run_in_two_steps(spark, src, job, parts=5, first=2):
     files = _split(src, staging, parts)
 
     def deliver(paths):
+        # The file source reads files by modification time.
         for p in paths:
+            when = 1_700_000_000 + 10 * ORDERS[order](files.index(p))
+            os.utime(p + ".tmp", (when, when))
             os.rename(p + ".tmp", os.path.join(feed, os.path.basename(p)))
-            time.sleep(0.05)  # keep modification times in log order
 
     deliver(files[:first])
     job(spark, read_log_stream(spark, feed, max_files_per_trigger=1), work)
@@ -61,16 +64,18 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_alerts_stream_equals_batch(spark, sf_small):
-    work = _run_in_two_steps(spark, f"{sf_small}/product_records.parquet", streams.alerts_stream)
+@pytest.mark.parametrize("order", ["equal times"])
+def test_alerts_stream_equals_batch(spark, sf_small, order):
+    work = _run_in_two_steps(spark, f"{sf_small}/product_records.parquet", streams.alerts_stream, order=order)
     got = alerts.alerts_from_sink(read_outputs(spark, f"{work}/out", "sink"))
     assert _rows(got) == _rows(alerts.low_stock_alerts(spark, sf_small))
     assert read_outputs(spark, f"{work}/out", "quarantine").count() == \
         lowstock.product_rejects(spark, sf_small).count()
 
 
-def test_fraud_stream_equals_batch(spark, sf_small):
-    work = _run_in_two_steps(spark, f"{sf_small}/user_records.parquet", streams.fraud_stream)
+@pytest.mark.parametrize("order", ["in order", "swapped"])
+def test_fraud_stream_equals_batch(spark, sf_small, order):
+    work = _run_in_two_steps(spark, f"{sf_small}/user_records.parquet", streams.fraud_stream, order=order)
     got = fraud.feed_from_sink(read_outputs(spark, f"{work}/out", "sink"))
     assert _rows(got) == _rows(fraud.fraud_feed(spark, sf_small))
     audit = read_outputs(spark, f"{work}/out", "audit").select(
@@ -82,10 +87,11 @@ def test_fraud_stream_equals_batch(spark, sf_small):
     assert everything.where(F.col("card_masked").isNotNull() & (F.col("card_masked") != "****")).count() == 0
 
 
-def test_store_stream_equals_table(spark, sf_small):
+@pytest.mark.parametrize("order", ["swapped"])
+def test_store_stream_equals_table(spark, sf_small, order):
     work = _run_in_two_steps(spark, f"{sf_small}/product_records.parquet",
-                             streams.product_store_stream_job)
-    got = versions.read_latest(spark, f"{work}/store", STORE_SCHEMA)
+                             streams.product_store_stream_job, order=order)
+    got = read_store(spark, f"{work}/store")
     assert _rows(got) == _rows(lowstock.table_latest_query(spark, sf_small))
 
 
@@ -131,3 +137,17 @@ def test_source_stream_equals_read(spark, sf_small):
 
 def test_sink_roundtrip(spark, sf_small):
     assert _rows(alerts.sink_roundtrip(spark, sf_small)) == _rows(alerts.low_stock_alerts(spark, sf_small))
+
+
+def test_low_stock_table_stream_refuses_swapped_files(spark, sf_small):
+    with pytest.raises(Exception, match="log out of order: partition"):
+        _run_in_two_steps(spark, f"{sf_small}/product_records.parquet",
+                          streams.low_stock_table_stream_job, order="swapped")
+
+
+def test_jobs_without_low_stock_give_no_rows(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = pq.read_table(f"{sf_small}/product_records.parquet")
+    pq.write_table(log.filter(pc.is_null(log["value"])), f"{root}/product_records.parquet")
+    for job in (streams.low_stock_alerts_stream, streams.low_stock_table_stream, alerts.sink_roundtrip):
+        assert job(spark, root).count() == 0

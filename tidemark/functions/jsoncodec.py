@@ -1,7 +1,7 @@
 """Strict JSON payload codec as Spark column expressions.
 
 The application decodes each payload with a default-configured JSON object
-mapper bound to one value class.  ``decode_payload`` reproduces those rules
+mapper bound to one value class.  ``decode_frame`` reproduces those rules
 with built-in functions only, so decoding stays inside the JVM and whole-stage
 code generation:
 
@@ -84,8 +84,8 @@ def _int32_field(v: Column, type_name: Column, name: str):
     num_ok = _true(numeric & as_double.between(float(INT_MIN), float(INT_MAX)))
     # A string must hold a (signed) integer within 32 bits.
     text = F.try_variant_get(v, "$", "string")
-    digits = text.rlike("^[+-]?[0-9]{1,19}$")
-    as_long = F.when(digits, F.regexp_replace(text, "^\\+", "").try_cast("bigint"))
+    digits = text.rlike("^[+-]?[0-9]+$")
+    as_long = F.when(digits, F.regexp_replace(text, "^[+]?(-?)0*(?=[0-9])", "$1").try_cast("bigint"))
     text_ok = _true((type_name == "STRING") & as_long.between(INT_MIN, INT_MAX))
     value = (F.when(missing, F.lit(0))
              .when(num_ok, as_double.cast("int"))
@@ -111,57 +111,10 @@ def _flag_field(v: Column, type_name: Column, name: str):
 _FIELD_KINDS = {"text": _text_field, "int32": _int32_field, "flag": _flag_field}
 
 
-def decode_payload(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
-    """Decode payload text into ``struct<status, reason, <fields...>>``.
-
-    ``status`` is ``value`` (accepted object), ``delete`` (null payload or
-    the text null) or ``reject``; ``reason`` names the problem of a reject.
-    Field values are null unless the status is ``value``.  As one column
-    expression the parse may be repeated per reference; ``decode_frame``
-    stages it so each payload is parsed once.
-    """
-    names = [n for n, _ in fields]
-    parsed = F.from_json(text, _parse_schema(names), _PARSE_OPTIONS)
-    types = {n: F.schema_of_variant(parsed.getField(n)) for n in names}
-    return _verdict(text, parsed, F.json_object_keys(text), types, fields)
-
-
 def _parse_schema(names: Sequence[str]) -> str:
     return ", ".join(f"`{n}` variant" for n in names) + ", `_malformed` string"
 
 
-def _verdict(text: Column, parsed: Column, keys: Column, types: dict,
-             fields: Sequence[tuple[str, str]]) -> Column:
-    names = [n for n, _ in fields]
-    unknown = F.array_except(keys, _lit_array(names))
-    values, reasons = [], []
-    for name, kind in fields:
-        value, reason = _FIELD_KINDS[kind](parsed.getField(name), types[name], name)
-        values.append((name, value))
-        reasons.append(reason)
-
-    is_delete = text.isNull() | (F.trim(text, F.lit(_JSON_SPACE)) == "null")
-    reason = (
-        F.when(is_delete, F.lit(None))
-        .when(text == "", F.lit("empty payload"))
-        .when(F.substring(F.ltrim(text, F.lit(_JSON_SPACE)), 1, 1) != "{", F.lit("not a JSON object"))
-        .when(parsed.isNull() | parsed.getField("_malformed").isNotNull(),
-              F.lit("malformed JSON"))
-        .when(F.size(unknown) > 0,
-              F.concat(F.lit("unknown field: "), F.element_at(unknown, 1)))
-        .otherwise(F.coalesce(*reasons))
-    )
-    status = (F.when(is_delete, F.lit("delete"))
-              .when(reason.isNotNull(), F.lit("reject"))
-              .otherwise(F.lit("value")))
-    accepted = status == "value"
-    return F.struct(
-        status.alias("status"),
-        reason.cast("string").alias("reason"),
-        *[F.when(accepted, value).alias(name) for name, value in values],
-    )
-
-
 def decode_frame(df: DataFrame, text_col: str, fields: Sequence[tuple[str, str]],
                  out: str = "d") -> DataFrame:
     """``df`` with ``out`` = the decoded struct of ``text_col``.

@@ -24,7 +24,7 @@ POSITION = ["partition", "offset", "key", "ts_ms"]
 
 
 def with_decoded(records: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
-    """Add the struct column ``d`` = decode_payload(value_text)."""
+    """Add the struct column ``d`` = the decoded value_text."""
     return decode_frame(records, "value_text", fields, "d")
 
 

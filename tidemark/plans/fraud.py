@@ -168,7 +168,7 @@ def user_event_rejects(spark: SparkSession, root: str) -> DataFrame:
     return bad.select(
         "partition", "offset", "key", "ts_ms",
         F.coalesce(F.char_length("value_text"), F.lit(0)).cast("int").alias("value_chars"),
-        F.regexp_replace("reason", ":.*$", "").alias("reason"))
+        F.substring_index("reason", ":", 1).alias("reason"))
 
 
 def fraud_output_rows(decoded: DataFrame, partitions: int = SINK_PARTITIONS) -> DataFrame:
@@ -202,7 +202,7 @@ def fraud_output_rows(decoded: DataFrame, partitions: int = SINK_PARTITIONS) ->
         .when(out_col == "sink", F.lit(CARD_MASK)).alias("card_masked"),
         F.when(out_col == "audit", status == "delete").alias("is_null"),
         F.when(out_col == "quarantine", F.char_length("value_text")).alias("value_chars"),
-        F.when(out_col == "quarantine", F.regexp_replace("d.reason", ":.*$", "")).alias("reason"),
+        F.when(out_col == "quarantine", F.substring_index("d.reason", ":", 1)).alias("reason"),
     )
 
 

@@ -2,8 +2,10 @@
 
 The store is a versioned table of the latest product per (partition, key).
 Each batch of the product log is merged into the previous version: upserts
-replace, deletes remove, and the newest offset wins, so splitting the log
-into other batches or replaying a batch gives the same table.
+replace, deletes remove, and the newest offset wins.  Deletes stay in the
+store with their offset, so an older upsert that arrives later cannot bring
+a key back: any split of the log, order of batches or replay gives the same
+table.  ``read_store`` gives the products without the deleted keys.
 """
 
 from __future__ import annotations
@@ -11,23 +13,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.tables import TABLE_COLUMNS, latest_per_key
 from tidemark.plans.lowstock import products
 from tidemark.session import new_work_dir
 from tidemark.streaming import versions
 
 STORE_SCHEMA = ("partition int, key string, id string, name string, stock int, "
-                "offset long, ts_ms long")
+                "offset long, ts_ms long, deleted boolean")
 
 
 def merge_batch(previous: DataFrame, batch: DataFrame) -> DataFrame:
     """The store after applying a batch of decoded products to it.
 
-    ``batch`` has partition, offset, key, ts_ms, id, name, stock, deleted.
+    Both have partition, offset, key, ts_ms, id, name, stock, deleted.
     """
-    kept = previous.withColumn("deleted", F.lit(False))
-    rows = kept.unionByName(batch.where(F.col("key").isNotNull()).select(*kept.columns))
-    return latest_per_key(rows, ["id", "name", "stock"]).select(*TABLE_COLUMNS)
+    columns = previous.columns
+    rows = previous.unionByName(batch.where(F.col("key").isNotNull()).select(*columns))
+    newest = rows.groupBy("partition", "key").agg(F.max_by(F.struct(*columns), "offset").alias("r"))
+    return newest.select("r.*")
+
+
+def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The current products of a store, one row per partition and key."""
+    return versions.read_latest(spark, store_path, STORE_SCHEMA).where(~F.col("deleted")).drop("deleted")
 
 
 def apply_batch(spark: SparkSession, store_path: str, batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +59,7 @@ def materialize(spark: SparkSession, root: str, store_path: str, batches: int =
     numbered = offset_batches(products(spark, root), batches)
     for b in range(batches):
         apply_batch(spark, store_path, numbered.where(F.col("batch") == b).drop("batch"), b)
-    return versions.read_latest(spark, store_path, STORE_SCHEMA)
+    return read_store(spark, store_path)
 
 
 def product_store_materialize(spark: SparkSession, root: str) -> DataFrame:
