@@ -137,8 +137,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
               | (100 * value["n_repeat_words"] > MAX_REPEATED_PERCENT * value["n_words"]))
     enough = F.length(value["cleaned"]) >= MIN_KEPT_SHARE * F.length(body)
     rules = value.withField("base_failed", failed).withField("kept", ~failed & enough)
-    return (frame.withColumn("rules", rules)
-            .select(*(f"`{c}`" for c in docs.columns if c.lower() != "rules"), "rules"))
+    # A one-row generator ends the work: a filter on the verdict stays above
+    # it and does not repeat the counts.
+    return frame.select(*(f"`{c}`" for c in docs.columns if c.lower() != "rules"),
+                        F.explode(F.array(rules)).alias("rules"))
 
 
 def rule_report(spark: SparkSession, root: str) -> DataFrame:
