@@ -22,6 +22,11 @@ EDGE_PAYLOADS = [
     "{'id':'1','name':'x','stock':4}",
     '{"id":"1","name":"a","stoc',
     '{"id":1234,"name":"a","stock":5}',
+    '{"id":1.50,"name":1e3,"stock":5}',
+    '{"id":-0,"name":12345678901234567890123456789012345678901234,"stock":5}',
+    '{"id":7.0,"name":"\\"id\\": 8.0, } \\\\","stock":5, "id" : 9.00 } {"id":1.10}',
+    '{"id":7.0,"name":"a","id":"x"}',
+    '{"userId":1.50,"eventType":-2E+05,"cardId":0.10}',
     '{"id":true,"name":"a","stock":5}',
     '{"id":{"x":1},"name":"a","stock":5}',
     '{"id":["x"],"name":"a","stock":5}',

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tidemark.plans import alerts, fraud, logs, lowstock
+from tidemark.plans import alerts, fraud, logs, lowstock, resume
 
 
 def _plan(df) -> str:
@@ -50,3 +50,12 @@ def test_payload_is_parsed_once(spark, sf_small):
 def test_offset_report_reads_positions_only(spark, sf_small):
     for schema in _read_schemas(_plan(logs.partition_offsets(spark, sf_small))):
         assert schema == "struct<topic:string,partition:int,offset:bigint,timestamp:timestamp>"
+
+
+@pytest.mark.parametrize("query", [resume.low_stock_alerts_resume, resume.fraud_feed_resume,
+                                   resume.product_store_restore])
+def test_restarts_skip_the_log_before_the_commits(spark, sf_small, query):
+    plan = _plan(query(spark, sf_small))
+    assert re.search(r"PushedFilters: \[[^\n]*GreaterThanOrEqual\(offset,", plan)
+    # Deeper in the tree = later in the text: commits are joined before payloads are parsed.
+    assert plan.index("from_json(") < plan.index("BroadcastHashJoin [partition", plan.index("from_json("))

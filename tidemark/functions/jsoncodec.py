@@ -11,8 +11,9 @@ code generation:
   allowed); anything after the object is ignored;
 * field names must be exactly the class's fields; an unknown or wrongly
   cased name rejects the record; a repeated field takes its last value;
-* text fields take a JSON string as is, a number or boolean gives its text,
-  null or missing gives null, an object or array rejects;
+* text fields take a JSON string as is, a number gives its text as written
+  and a boolean its name, null or missing gives null, an object or array
+  rejects;
 * the 32-bit integer field takes an integer in range, truncates a fraction
   toward zero, parses a string holding an integer, and gives 0 when null or
   missing; anything else rejects;
@@ -50,7 +51,7 @@ _PARSE_OPTIONS = {
 # The four white-space characters JSON allows around values.
 _JSON_SPACE = " \t\n\r"
 
-_INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def _true(cond: Column) -> Column:
@@ -66,26 +67,44 @@ def _is_structured(type_name: Column) -> Column:
     return type_name.startswith("OBJECT") | type_name.startswith("ARRAY")
 
 
-def _text_field(v: Column, type_name: Column, name: str):
+def _is_number(type_name: Column) -> Column:
+    return type_name.isin(*_NUMBER_TYPES) | type_name.startswith("DECIMAL")
+
+
+def _number_text(text: Column, name: str) -> Column:
+    """The last number given to field ``name`` in the payload's first object, as written.
+
+    A parsed number has lost its zeros and exponent.  Escapes are blanked
+    first, so every quote left begins or ends a string.  Null where the
+    field's name itself is written with escapes.
+    """
+    plain = F.regexp_replace(text, r"(?s)\\.", "__")
+    first = F.regexp_extract(plain, r'^[^"}]*+(?:"[^"]*+"[^"}]*+)*+', 0)
+    numbers = F.regexp_extract_all(first, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    return F.get(numbers, F.size(numbers) - 1)
+
+
+def _text_field(v: Column, type_name: Column, name: str, text: Column):
     """(value, reason) for a text field held in a VARIANT."""
-    value = F.when(type_name != "VOID", F.try_variant_get(v, "$", "string"))
+    value = F.try_variant_get(v, "$", "string")
+    value = (F.when(_is_number(type_name), F.coalesce(_number_text(text, name), value))
+             .when(type_name != "VOID", value))
     reason = F.when(_true(_is_structured(type_name)),
                     F.lit(f"{name}: object or array where text is expected"))
     return value, reason
 
 
-def _int32_field(v: Column, type_name: Column, name: str):
+def _int32_field(v: Column, type_name: Column, name: str, text: Column):
     """(value, reason) for a 32-bit integer field held in a VARIANT."""
     missing = _true(v.isNull() | (type_name == "VOID"))
-    numeric = type_name.isin(*_INT_TYPES) | type_name.startswith("DECIMAL")
     # Numbers convert through a double, as the mapper does: a fraction
     # truncates toward zero, and the double must lie within 32 bits.
     as_double = F.try_variant_get(v, "$", "double")
-    num_ok = _true(numeric & as_double.between(float(INT_MIN), float(INT_MAX)))
+    num_ok = _true(_is_number(type_name) & as_double.between(float(INT_MIN), float(INT_MAX)))
     # A string must hold a (signed) integer within 32 bits.
-    text = F.try_variant_get(v, "$", "string")
-    digits = text.rlike("^[+-]?[0-9]+$")
-    as_long = F.when(digits, F.regexp_replace(text, "^[+]?(-?)0*(?=[0-9])", "$1").try_cast("bigint"))
+    string = F.try_variant_get(v, "$", "string")
+    digits = string.rlike("^[+-]?[0-9]+$")
+    as_long = F.when(digits, F.regexp_replace(string, "^[+]?(-?)0*(?=[0-9])", "$1").try_cast("bigint"))
     text_ok = _true((type_name == "STRING") & as_long.between(INT_MIN, INT_MAX))
     value = (F.when(missing, F.lit(0))
              .when(num_ok, as_double.cast("int"))
@@ -96,7 +115,7 @@ def _int32_field(v: Column, type_name: Column, name: str):
     return value, reason
 
 
-def _flag_field(v: Column, type_name: Column, name: str):
+def _flag_field(v: Column, type_name: Column, name: str, text: Column):
     """(value, reason) for a boolean field held in a VARIANT."""
     missing = _true(v.isNull() | (type_name == "VOID"))
     is_bool = _true(type_name == "BOOLEAN")
@@ -136,7 +155,7 @@ def decode_frame(df: DataFrame, text_col: str, fields: Sequence[tuple[str, str]]
     per_field = []
     for name, kind in fields:
         value, reason = _FIELD_KINDS[kind](F.col("__parsed").getField(name),
-                                           F.col(f"__type_{name}"), name)
+                                           F.col(f"__type_{name}"), name, text)
         per_field += [value.alias(f"__value_{name}"), reason.alias(f"__reason_{name}")]
     staged = staged.select(*df.columns, "__parsed", "__keys", *per_field)
 

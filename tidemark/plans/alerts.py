@@ -42,8 +42,12 @@ def low_stock_alerts(spark: SparkSession, root: str, below: int = LOW_STOCK_BELO
     Replayed copies are dropped after the filter, so only alerts are
     shuffled for it.
     """
-    products = decode_products(product_records(spark, root, once=False))
-    return distinct_positions(alerts_from_products(products, below))
+    return alerts_from_records(product_records(spark, root, once=False), below)
+
+
+def alerts_from_records(records: DataFrame, below: int = LOW_STOCK_BELOW) -> DataFrame:
+    """Alerts of keyed product records, each position once."""
+    return distinct_positions(alerts_from_products(decode_products(records), below))
 
 
 def risk_payload(df: DataFrame) -> DataFrame:
