@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import WHITE_SPACE_RUN, documents, new_name
-from tidemark.session import stage
+from tidemark.session import stage, store
 
 # A text counts as frequent from this share of all rows.  At most 1 / share
 # texts can reach it, which bounds what is broadcast.
@@ -51,15 +51,15 @@ def exact_duplicates(rows: DataFrame, share: float = FREQUENT_SHARE) -> DataFram
         F.col("first.position").alias("keep_position"), "group_size")
 
 
-def _digests(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    return stage(docs.select(
-        F.col(f"`{id_column}`").alias("id"), F.monotonically_increasing_id().alias("position"),
-        F.unhex(F.sha2(normalised(F.col(f"`{text}`")), 256)).alias("digest")))
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(normalised(F.col(f"`{text}`")), 256))
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """For every document: the row that stays in its place and the group's size."""
-    found = exact_duplicates(_digests(documents(spark, root), "doc_id", "text"))
+    found = exact_duplicates(stage(documents(spark, root).select(
+        F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("position"),
+        _digest("text").alias("digest"))))
     return found.select(
         F.col("id").alias("doc_id"), "keep_id", "group_size",
         (F.col("position") == F.col("keep_position")).alias("kept"),
@@ -69,12 +69,15 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 def keep_first_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows whose normalised text a smaller id has; columns unchanged.
 
-    ``docs`` is read twice and must give its rows in the same order each
-    time, as a stored table does.
+    The rows are numbered once and stored with their numbers, which then name
+    the rows to remove.
     """
-    position = new_name(docs, "position")
-    placed = docs.withColumn(position, F.monotonically_increasing_id())
-    copies = (exact_duplicates(_digests(docs, id_column, text))
+    position, digest = new_name(docs, "position"), new_name(docs, "digest")
+    placed = store(docs.withColumn(position, F.monotonically_increasing_id())
+                   .withColumn(digest, _digest(text)), "numbered")
+    rows = placed.select(F.col(f"`{id_column}`").alias("id"), F.col(position).alias("position"),
+                         F.col(digest).alias("digest"))
+    copies = (exact_duplicates(rows)
               .filter(F.col("position") != F.col("keep_position"))
               .select(F.col("position").alias(position)))
     return placed.join(copies, position, "left_anti").select(*(f"`{c}`" for c in docs.columns))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.tables import documents, new_name, utf8
-from tidemark.session import stage
+from tidemark.session import stage, store
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -135,14 +135,14 @@ def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str
     """``docs`` with one row left of each near-duplicate group, columns unchanged.
 
     The row with the smallest id stays (null ids last); of several rows
-    with that id, the first read stays.  ``docs`` is read twice and must
-    give its rows in the same order each time, as a stored table does.
+    with that id, the first read stays.  The rows are numbered once and
+    stored with their numbers, which then name the rows to remove.
     """
-    position = new_name(docs, "position")
-    placed = docs.withColumn(position, F.monotonically_increasing_id())
-    prints = stage(placed.select(
-        F.col(f"`{id_column}`").alias("id"), F.col(position).alias("position"),
-        fingerprint(F.col(f"`{text}`"), width).alias("word")))
+    position, word = new_name(docs, "position"), new_name(docs, "fingerprint")
+    placed = store(docs.withColumn(position, F.monotonically_increasing_id())
+                   .withColumn(word, fingerprint(F.col(f"`{text}`"), width)), "numbered")
+    prints = placed.select(F.col(f"`{id_column}`").alias("id"), F.col(position).alias("position"),
+                           F.col(word).alias("word"))
     groups = near_duplicates(prints, "id", "word", max_bits).select("word", "root")
     grouped = stage(prints.join(groups, "word"))
     first = grouped.groupBy("root").agg(

@@ -57,6 +57,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tidemark-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df, purpose: str):
+    """``df`` written once as a table under the checkpoint root, and read back.
+
+    Unlike a plan that is run again, every reader sees the same rows with the
+    same generated values, however the input's files are cut at that time.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stage(df):
     """Materialize ``df`` in the checkpoint folder and cut its lineage.
 
