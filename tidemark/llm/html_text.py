@@ -3,7 +3,9 @@
 Every paragraph earns points for its length and commas and passes them to the
 elements around it, less the further out they are.  An element's points are
 cut by the share of its text that is links.  The best element is taken as the
-article, and its siblings are kept when they score well too.
+article's body.  Siblings are kept when they score well too, paragraphs beside
+it when they read like prose, and headings when what they head is kept.  Inside
+an ``article`` or ``main`` element everything but lists of links belongs to it.
 """
 
 from __future__ import annotations
@@ -32,8 +34,17 @@ FURNITURE = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|footer|header|menu"
     r"|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar"
     r"|social|sponsored|subscribe|widget)(?:$|[\s_-])")
+ARTICLES = ("article", "main")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIBLING_SHARE = 0.2
 PASSED_ON = (1.0, 0.5, 0.25)
+# A paragraph beside the article's body is prose from this length on, or when it
+# is a sentence without links.
+PROSE_CHARS = 80
+PROSE_LINKS = 0.25
+SENTENCE_END = re.compile(r"[.!?:…。！？][\"'”’»)]*$")
+# From this share of linked text on, a part of an article is a list of links.
+LINK_LIST = 0.5
 
 
 class Element:
@@ -125,6 +136,53 @@ def _blocks(top: Element) -> list[tuple[Element, str, int]]:
     return found
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _is_prose(text: str, size: int, linked: int) -> bool:
+    """Whether text beside an article's body reads like a paragraph; ``text`` is its end."""
+    return linked < PROSE_LINKS * size if size >= PROSE_CHARS else not linked and bool(SENTENCE_END.search(text))
+
+
+def _article_parts(best: Element, blocks: list[tuple[Element, str, int]], sizes: dict[Element, list[int]],
+                   scores_well) -> tuple[set[Element], Element | None]:
+    """The elements that make up the article around ``best``, and the ``article`` or ``main`` that holds them."""
+    article = best.parent if best.tag not in ARTICLES else None
+    while article is not None and article.tag not in ARTICLES:
+        article = article.parent
+    ends = {block: text for block, text, _ in blocks}
+
+    def belongs(part: Element) -> bool:
+        size, linked = sizes[part]
+        if article is not None:
+            return linked < LINK_LIST * size
+        # Loose sections of the page itself are judged by their points alone.
+        judged = part.tag in PARAGRAPHS or part.parent.parent is not None
+        return best.tag not in ARTICLES and judged and _is_prose(ends.get(part, ""), size, linked)
+
+    kept, node = {best}, best
+    while node.parent is not None and node is not article:
+        # From last to first: a heading stays when something under it does, or when the heading after it does.
+        under: list[bool] = []
+        next_heading = False
+        for part in reversed(node.parent.children):
+            if not isinstance(part, Element) or part not in sizes:
+                continue
+            if part.tag in HEADINGS and part is not node:
+                stays = next_heading = any(under) if under else next_heading
+                under = []
+            else:
+                stays = part is node or scores_well(part) or belongs(part)
+                under.append(stays)
+            if stays:
+                kept.add(part)
+        node = node.parent
+        if article is None:
+            break
+    return kept, article
+
+
 def main_text(html: str) -> str:
     """The article's blocks, one per line; empty when the page has no text."""
     builder = TreeBuilder()
@@ -140,7 +198,7 @@ def main_text(html: str) -> str:
             total[0] += len(text)
             total[1] += linked
             node = node.parent
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        points = _points(text)
         node = block.parent if block.tag in PARAGRAPHS else block
         for share in PASSED_ON:
             if node is None:
@@ -156,17 +214,22 @@ def main_text(html: str) -> str:
         return node.points * (1 - min(1, linked / text)) if text else 0.0
 
     best = max(scored, key=score)
-    kept = {best}
-    if best.parent is not None:
-        kept.update(other for other in best.parent.children if isinstance(other, Element)
-                    and other in scored and score(other) >= SIBLING_SHARE * score(best))
+    least = SIBLING_SHARE * score(best)
+    kept, article = _article_parts(best, blocks, sizes, lambda part: part in scored and score(part) >= least)
+    # Text that stands between the parts of an article belongs to it as well.
+    between = set()
+    node = best.parent if article is not None else None
+    while node is not None:
+        between.add(node)
+        node = node.parent if node is not article else None
 
     def inside(node: Element | None) -> bool:
         while node is not None and node not in kept:
             node = node.parent
         return node is not None
 
-    return "\n".join(text for block, text, _ in blocks if inside(block))
+    return "\n".join(text for block, text, linked in blocks
+                     if inside(block) or block in between and linked < LINK_LIST * len(text))
 
 
 def extract(html: str | Column) -> Column:
