@@ -6,6 +6,9 @@ cut by the share of its text that is links.  The best element is taken as the
 article's body.  Siblings are kept when they score well too, paragraphs beside
 it when they read like prose, and headings when what they head is kept.  Inside
 an ``article`` or ``main`` element everything but lists of links belongs to it.
+
+Elements named like page furniture are left out, unless they hold the page's
+main ``article`` or most of its text: such a name tells of the layout.
 """
 
 from __future__ import annotations
@@ -34,6 +37,11 @@ FURNITURE = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|footer|header|menu"
     r"|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar"
     r"|social|sponsored|subscribe|widget)(?:$|[\s_-])")
+# Readers may well write more than the author, so a discussion is taken for the
+# page's text only when there is hardly anything else.  So is furniture beside an
+# article, which may be short.
+DISCUSSION = re.compile(r"(?i)(?:^|[\s_-])(?:comments?|replies)(?:$|[\s_-])")
+MOST, NEARLY_ALL = 0.5, 0.95
 ARTICLES = ("article", "main")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIBLING_SHARE = 0.2
@@ -48,10 +56,12 @@ LINK_LIST = 0.5
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "skipped", "points")
+    __slots__ = ("tag", "parent", "children", "skipped", "points", "needed")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool):
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, needed: float = 0.0):
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        # The share of the page's text the element must hold to be read; 0 if its name is no furniture.
+        self.needed = needed
         self.children: list[Element | str] = []
         self.points = TAG_POINTS.get(tag, 0.0)
 
@@ -62,6 +72,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None, False)
+        self.named: list[Element] = []
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
@@ -75,10 +86,13 @@ class TreeBuilder(HTMLParser):
                 if node.tag in BLOCKS:
                     break
                 node = node.parent
-        named = any(value and name in ("class", "id") and FURNITURE.search(value) for name, value in attrs)
+        names = [value for name, value in attrs if value and name in ("class", "id") and FURNITURE.search(value)]
+        needed = (NEARLY_ALL if any(map(DISCUSSION.search, names)) else MOST) if names else 0.0
         hidden = any(name == "hidden" for name, _ in attrs)
-        node = Element(tag, self.at, self.at.skipped or tag in SKIPPED or named or hidden)
+        node = Element(tag, self.at, self.at.skipped or tag in SKIPPED or hidden, needed)
         self.at.children.append(node)
+        if names and not node.skipped:
+            self.named.append(node)
         if tag not in VOID:
             self.at = node
 
@@ -140,6 +154,35 @@ def _points(text: str) -> float:
     return 1 + text.count(",") + min(len(text) / 100, 3)
 
 
+def _skip_furniture(root: Element, named: list[Element]) -> None:
+    """Marks the ``named`` elements as skipped that hold neither the main article nor most of the text."""
+    held: dict[Element, float] = {}
+    for block, text, linked in _blocks(root):
+        points = _points(text) * (1 - min(1, linked / len(text)))
+        node = block
+        while node is not None:
+            held[node] = held.get(node, 0.0) + points
+            node = node.parent
+    articles, spared = set(), set()
+    for tag in ARTICLES:
+        node = max((n for n in held if n.tag == tag and not n.needed), key=held.__getitem__, default=None)
+        articles.add(node)
+        while node is not None:
+            spared.add(node)
+            node = node.parent
+    articles.discard(None)
+
+    def beside_article(node: Element | None) -> bool:
+        while node is not None and node not in articles:
+            node = node.parent
+        return bool(articles) and node is None
+
+    for node in named:
+        if node not in spared:
+            needed = NEARLY_ALL if beside_article(node) else node.needed
+            node.skipped = held.get(node, 0.0) <= needed * held.get(root, 0.0)
+
+
 def _is_prose(text: str, size: int, linked: int) -> bool:
     """Whether text beside an article's body reads like a paragraph; ``text`` is its end."""
     return linked < PROSE_LINKS * size if size >= PROSE_CHARS else not linked and bool(SENTENCE_END.search(text))
@@ -188,6 +231,8 @@ def main_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    if builder.named:
+        _skip_furniture(builder.root, builder.named)
     blocks = _blocks(builder.root)
     sizes: dict[Element, list[int]] = {}
     scored: dict[Element, None] = {}
