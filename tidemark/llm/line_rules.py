@@ -21,8 +21,10 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 # A document must keep this share of its characters after the line rules.
 MIN_KEPT_SHARE = 0.5
-# Signs that prose uses rarely; a line made of more than this share of them fails.
+# Signs that prose uses rarely; a line with this many of them fails when they make
+# up more than this share of it.  A short line may have a few: "Yes!", "### Title".
 RARE_SIGNS = "!#$%&*+/<=>@[]^_{|}~"
+MIN_RARE_SIGNS = 8
 MAX_RARE_SIGNS = 0.08
 # Lines longer than this many characters need some sentence punctuation.
 MAX_UNPUNCTUATED = 400
@@ -30,11 +32,13 @@ MAX_UNPUNCTUATED = 400
 SEPARATORS = "|»›>•·"
 MIN_SEPARATORS = 3
 MAX_CHARS_PER_LINK = 30
-# Phrases of page furniture; a short line that holds one fails.
-BOILERPLATE = (r"(?i)all rights reserved|cookie policy|privacy policy|terms of use|terms of service"
-               r"|sign in|log in|subscribe to our newsletter|skip to content|enable javascript"
-               r"|click here|share this|back to top|read more")
+# Phrases of page furniture, as whole words; a short line fails when they make up
+# more than this share of it.
+BOILERPLATE = (r"(?i)(?<![\p{L}\p{N}])(?:(?:(?:copyright|©|\(c\)).*)?all rights reserved|cookie policy"
+               r"|privacy policy|terms of use|terms of service|sign in|log in|subscribe to our newsletter"
+               r"|skip to content|enable javascript|click here|share this|back to top|read more)(?![\p{L}\p{N}])")
 MAX_BOILERPLATE = 80
+BOILERPLATE_SHARE = 0.5
 
 
 def _text(column: Column) -> Column:
@@ -56,11 +60,14 @@ def _count(text: Column, characters: str) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line may stay: empty lines may, and all that no rule fails."""
     size = F.length(line)
-    noisy = _count(line, RARE_SIGNS) > MAX_RARE_SIGNS * size
+    signs = _count(line, RARE_SIGNS)
+    noisy = (signs >= MIN_RARE_SIGNS) & (signs > MAX_RARE_SIGNS * size)
     unpunctuated = (size > MAX_UNPUNCTUATED) & ~line.rlike("[.!?:;…。！？]")
     links = _count(line, SEPARATORS)
     navigation = (links >= MIN_SEPARATORS) & (size <= MAX_CHARS_PER_LINK * links)
-    boilerplate = (size <= MAX_BOILERPLATE) & line.rlike(BOILERPLATE)
+    others = F.length(F.regexp_replace(line, BOILERPLATE, ""))
+    boilerplate = ((size <= MAX_BOILERPLATE) & line.rlike(BOILERPLATE)
+                   & (size - others > BOILERPLATE_SHARE * F.length(F.btrim(line, F.lit(WHITE_SPACE)))))
     return ~(noisy | unpunctuated | navigation | boilerplate)
 
 
