@@ -28,6 +28,8 @@ from tidemark.llm.tables import documents
 MAX_TOKENS = 2048
 MAX_SEGMENTS = 256
 END_ID = 1
+# The vocabulary's only special token; its id follows those of the ranked entries.
+SPECIAL = "<|endoftext|>"
 WAITING = 512
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -104,8 +106,9 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id"
                    max_loss: int | None = None, end_id: int = END_ID) -> DataFrame:
     """Pieces of all documents with their places in sequences.
 
-    A document's tokens are its byte-level BPE ids and then ``end_id``; all
-    of them bear loss but the first, which nothing predicts.  ``ids`` holds a
+    A document's tokens are its byte-level BPE ids and then ``end_id``.  The
+    name of the special token in a text gives that token's id.  All tokens
+    bear loss but the first, which nothing predicts.  ``ids`` holds a
     piece's tokens as little-endian 32-bit integers.  A null text counts as
     empty.  ``max_loss`` defaults to ``max_tokens``.  Sequence numbers are
     unique, not consecutive.
@@ -114,7 +117,7 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id"
         ranks = parse_ranks(vocabulary)
         coder = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         words = WordIds(coder.encode_ordinary)
-        end = np.array([end_id], "<u4").tobytes()
+        end, special = np.array([[end_id], [len(ranks)]], "<u4")
         packer = Packer(max_tokens, max_segments, max_loss or max_tokens,
                         TaskContext.get().partitionId() << 40)
 
@@ -125,7 +128,8 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id"
         rows: list[tuple] = []
         for batch in batches:
             for doc, body in zip(*batch.columns):
-                ids = np.frombuffer(words.encode_whole(body.as_py() or "") + end, "<u4")
+                parts = map(words.encode_whole, (body.as_py() or "").split(SPECIAL))
+                ids = np.frombuffer(special.tobytes().join(parts) + end.tobytes(), "<u4")
                 loss = np.ones(len(ids), np.int32)
                 loss[0] = 0
                 rows.extend(packer.add(doc.as_py(), ids, loss))
