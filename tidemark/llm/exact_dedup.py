@@ -28,6 +28,16 @@ def normalised(text: str | Column) -> Column:
     return F.regexp_replace(F.coalesce(column, F.lit("")), WHITE_SPACE_RUN, " ")
 
 
+def frequent_digests(rows: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
+    """Every ``digest`` that more than ``share`` of the rows hold, and maybe some others.
+
+    Digests are counted as text, since binary values count as equal only when
+    they are the same object.
+    """
+    return (rows.select(F.hex("digest").alias("digest")).freqItems(["digest"], share)
+            .select(F.explode(F.transform("digest_freqItems", F.unhex)).alias("digest")))
+
+
 def exact_duplicates(rows: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """Group facts for rows of ``id``, ``position`` and ``digest``.
 
@@ -38,9 +48,7 @@ def exact_duplicates(rows: DataFrame, share: float = FREQUENT_SHARE) -> DataFram
     """
     first = F.min(F.struct(F.col("id").isNull(), "id", "position"))
     size = F.count(F.lit(1))
-    candidates = rows.freqItems(["digest"], share).select(
-        F.explode("digest_freqItems").alias("digest"))
-    winners = (rows.join(F.broadcast(candidates), "digest", "left_semi").groupBy("digest")
+    winners = (rows.join(F.broadcast(frequent_digests(rows, share)), "digest", "left_semi").groupBy("digest")
                .agg(first.alias("first"), size.alias("group_size")))
     marked = rows.join(F.broadcast(stage(winners)), "digest", "left")
     group = Window.partitionBy("digest")
