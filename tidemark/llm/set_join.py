@@ -8,7 +8,7 @@ together at every depth while others part.  Nodes with few documents are
 compared exhaustively; larger ones are branched further.  Independent trees
 are repeated until a pair at the threshold meets with the target recall.
 
-What a node compares are sketches of 256 minwise bits.  Pairs that may reach
+What a node compares are sketches of 1,024 minwise bits.  Pairs that may reach
 the threshold are confirmed on the full sets.  Two passes keep the work small
 where thousands of near copies meet.  The first links every document of a node
 to the node's first one.  The second compares only documents that are still in
@@ -23,7 +23,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -40,10 +40,10 @@ LEVELS = 9
 # Documents that are compared with each other at once.
 NODE_DOCUMENTS = 256
 # Hash functions.  The trees branch by the first ones; each gives the sketch one bit.
-FUNCTIONS = 256
+FUNCTIONS = 1024
 BRANCHING = 64
-# Standard deviations that a sketch may lie below the threshold.
-MARGIN = 4
+# Standard deviations that a sketch may lie below the threshold.  Of pairs exactly at it, 0.1 % lie lower.
+MARGIN = 3
 
 FACTORS = np.random.default_rng(12).integers(1 << 31, size=FUNCTIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -198,11 +198,12 @@ def candidates(nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
 
 def first_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of a document and the first one of its node, where the sketches are similar."""
-    facts = sets.select("doc", "n_shingles", *(
-        F.conv(F.hex(F.substring("sketch", at, 8)), 16, -10).cast("long").alias(f"bits{at}") for at in range(1, 33, 8)))
+    words = range(1, FUNCTIONS // 8, 8)
+    facts = sets.select("doc", "n_shingles", F.array(*(
+        F.conv(F.hex(F.substring("sketch", at, 8)), 16, -10).cast("long") for at in words)).alias("bits"))
     one, two = facts.alias("one"), facts.alias("two")
-    apart = sum((F.bit_count(F.col(f"one.bits{at}").bitwiseXOR(F.col(f"two.bits{at}"))) for at in range(9, 33, 8)),
-                F.bit_count(F.col("one.bits1").bitwiseXOR(F.col("two.bits1"))))
+    apart = reduce(Column.__add__, (F.bit_count(F.col("one.bits")[at].bitwiseXOR(F.col("two.bits")[at]))
+                                    for at in range(len(words))))
     sizes = "one.n_shingles", "two.n_shingles"
     return (nodes.filter("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
             .join(one, F.col("a") == F.col("one.doc")).join(two, F.col("b") == F.col("two.doc"))
@@ -258,7 +259,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
 
     def links(pairs: DataFrame) -> DataFrame:
         pairs = stage(pairs)
-        wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "doc")
+        wanted = sets.join(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc"), "doc")
         return stage(confirmed(pairs, stage(full_sets(source, wanted, width)), percent))
 
     stars = links(first_pairs(nodes, sets, percent))
