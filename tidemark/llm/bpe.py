@@ -32,9 +32,11 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# Encoded words kept per Python worker (some 100 MB at most).
-REMEMBERED_WORDS = 400_000
-REMEMBERED_PAIRS = 1 << 19
+# Encoded words kept per Python worker, in bytes, and pairs of entries known to stand together or not.
+REMEMBERED_BYTES = 64 << 20
+REMEMBERED_PAIRS = 1 << 17
+# A dictionary entry's own size besides the characters and ids it holds.
+ENTRY_BYTES = 200
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
@@ -60,7 +62,6 @@ class ByteBpe:
             self.matcher.add_word(token.decode("latin-1"), (len(token) - 1, rank))
         self.matcher.make_automaton()
         self.stand_together = lru_cache(REMEMBERED_PAIRS)(self._stand_together)
-        self.encode_piece = lru_cache(REMEMBERED_WORDS)(self._encode_piece)
         self.pattern = regex.compile(SPLIT_PATTERN)
 
     def _longest_start(self, token: bytes) -> int | None:
@@ -86,7 +87,7 @@ class ByteBpe:
     def _stand_together(self, left: int, right: int) -> bool:
         return self.merge_by_rank(self.tokens[left] + self.tokens[right]) == [left, right]
 
-    def _encode_piece(self, text: str) -> list[int]:
+    def encode_piece(self, text: str) -> list[int]:
         piece = text.encode()
         whole = self.ranks.get(piece)
         if whole is not None:
@@ -118,9 +119,10 @@ class ByteBpe:
     def encode_text(self, text: str) -> list[int]:
         return [i for piece in self.pattern.findall(text) for i in self.encode_piece(piece)]
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes behind ids given as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+def bytes_behind(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that ids stand for, given as little-endian unsigned 32-bit integers."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 class WordIds(dict):
@@ -129,14 +131,20 @@ class WordIds(dict):
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
+        self.size = 0
 
     def packed(self, text: str) -> bytes:
         return array("I", self.encode(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        ids = self.packed(" " + word)
+        size = ENTRY_BYTES + 4 * len(word) + len(ids)
+        if self.size + size > REMEMBERED_BYTES:
             self.clear()
-        ids = self[word] = self.packed(" " + word)
+            self.size = 0
+        if size <= REMEMBERED_BYTES:
+            self[word] = ids
+            self.size += size
         return ids
 
     def encode_whole(self, text: str) -> bytes:
@@ -158,9 +166,14 @@ BEFORE_WORD = re.compile(r"(?= \S)")
 
 
 @lru_cache(1)
-def _codec(vocabulary: bytes) -> tuple[ByteBpe, WordIds]:
+def _encoder(vocabulary: bytes) -> tuple[WordIds, dict[int, bytes]]:
     bpe = ByteBpe(parse_ranks(vocabulary))
-    return bpe, WordIds(bpe.encode_text)
+    return WordIds(bpe.encode_text), bpe.tokens
+
+
+@lru_cache(1)
+def _tokens(vocabulary: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in parse_ranks(vocabulary).items()}
 
 
 def encode(frame: DataFrame, text: str, vocabulary: bytes, to: str = "ids") -> DataFrame:
@@ -171,7 +184,7 @@ def encode(frame: DataFrame, text: str, vocabulary: bytes, to: str = "ids") -> D
     column of the name ``to`` is replaced.
     """
     def ids_of(texts: pa.Array) -> pa.Array:
-        _, words = _codec(vocabulary)
+        words, _ = _encoder(vocabulary)
         return pa.array([words.encode_whole(t.as_py() or "") for t in texts], pa.binary())
 
     udf = F.arrow_udf(ids_of, "binary").asNondeterministic()
@@ -181,20 +194,31 @@ def encode(frame: DataFrame, text: str, vocabulary: bytes, to: str = "ids") -> D
 def decode(frame: DataFrame, ids: str, vocabulary: bytes, to: str = "decoded") -> DataFrame:
     """``frame`` with the column ``to``: the bytes that the packed ``ids`` stand for."""
     def bytes_of(column: pa.Array) -> pa.Array:
-        bpe, _ = _codec(vocabulary)
-        return pa.array([bpe.decode(i.as_py() or b"") for i in column], pa.binary())
+        tokens = _tokens(vocabulary)
+        return pa.array([bytes_behind(i.as_py() or b"", tokens) for i in column], pa.binary())
 
     udf = F.arrow_udf(bytes_of, "binary").asNondeterministic()
     return frame.withColumn(to, udf(F.col(ids)))
 
 
+def encode_and_decode(frame: DataFrame, text: str, vocabulary: bytes, to: str = "coded") -> DataFrame:
+    """``frame`` with the struct ``to`` of ``ids`` and what they decode to, worked out in one Python worker."""
+    def both(texts: pa.Array) -> pa.Array:
+        words, tokens = _encoder(vocabulary)
+        ids = [words.encode_whole(t.as_py() or "") for t in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array(ids, pa.binary()), pa.array([bytes_behind(i, tokens) for i in ids], pa.binary())],
+            ["ids", "decoded"])
+
+    udf = F.arrow_udf(both, "struct<ids: binary, decoded: binary>").asNondeterministic()
+    return frame.withColumn(to, udf(F.col(text)))
+
+
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document, encoded and decoded again."""
-    vocabulary = read_vocabulary()
-    coded = encode(documents(spark, root).select("doc_id", "text"), "text", vocabulary)
-    coded = decode(coded.drop("text"), "ids", vocabulary)
+    coded = encode_and_decode(documents(spark, root).select("doc_id", "text"), "text", read_vocabulary())
     return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
