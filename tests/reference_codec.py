@@ -61,6 +61,8 @@ def _int32(v):
             return False, None
         return True, int(d)
     if isinstance(v, str):
+        if v in ("", "null"):
+            return True, 0
         if re.fullmatch(r"[+-]?[0-9]+", v):
             n = int(v)
             if INT_MIN <= n <= INT_MAX:

@@ -26,6 +26,12 @@ EDGE_PAYLOADS = [
     '{"id":-0,"name":12345678901234567890123456789012345678901234,"stock":5}',
     '{"id":7.0,"name":"\\"id\\": 8.0, } \\\\","stock":5, "id" : 9.00 } {"id":1.10}',
     '{"id":7.0,"name":"a","id":"x"}',
+    '{"i\\u0064":1.50,"n\\u0061me":"a","stock":5}',
+    '{"i\\u0064":1.50,"id":2.50,"\\u006eame":3.0,"st\\u006Fck":5}',
+    '{"id":"1","name":"a","stock":""}',
+    '{"id":"1","name":"a","stock":"null"}',
+    '{"id":"1","name":"a","stock":" "}',
+    '{"id":"1","name":"a","stock":"NULL"}',
     '{"userId":1.50,"eventType":-2E+05,"cardId":0.10}',
     '{"id":true,"name":"a","stock":5}',
     '{"id":{"x":1},"name":"a","stock":5}',

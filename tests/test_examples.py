@@ -1,7 +1,7 @@
 """The application's own example records, through the batch pipelines.
 
-Records are made up for the test: keys, product names and card numbers
-are invented.
+The examples' keys, names and card numbers are kept as the application states
+them; none belongs to a real person or product.
 """
 
 from __future__ import annotations
@@ -44,8 +44,9 @@ def test_every_low_update_alerts(spark):
 
 def test_threshold_edges_and_deletes(spark):
     items = [("k", {"id": "1", "name": "P", "stock": s}) for s in (10, 9, 0, -1)] + [("k", None)]
-    items.append(("k", {"id": "1", "name": "P"}))  # stock missing reads as 0
-    assert [a[3] for a in _alerts(spark, items)] == [9, 0, -1, 0]
+    # A stock that is missing, empty or the text null reads as 0.
+    items += [("k", {"id": "1", "name": "P", **stock}) for stock in ({}, {"stock": ""}, {"stock": "null"})]
+    assert [a[3] for a in _alerts(spark, items)] == [9, 0, -1, 0, 0, 0]
 
 
 def _feed(spark, items):

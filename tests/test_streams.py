@@ -17,8 +17,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import alerts, fraud, lowstock, streams
-from tidemark.plans.store import read_store
 from tidemark.sources.logs import read_log_stream
+from tidemark.streaming.keyed import read_latest_products
 from tidemark.streaming.runner import read_outputs
 
 
@@ -91,7 +91,7 @@ def test_fraud_stream_equals_batch(spark, sf_small, order):
 def test_store_stream_equals_table(spark, sf_small, order):
     work = _run_in_two_steps(spark, f"{sf_small}/product_records.parquet",
                              streams.product_store_stream_job, order=order)
-    got = read_store(spark, f"{work}/store")
+    got = read_latest_products(spark, f"{work}/checkpoint")
     assert _rows(got) == _rows(lowstock.table_latest_query(spark, sf_small))
 
 

@@ -15,8 +15,8 @@ code generation:
   and a boolean its name, null or missing gives null, an object or array
   rejects;
 * the 32-bit integer field takes an integer in range, truncates a fraction
-  toward zero, parses a string holding an integer, and gives 0 when null or
-  missing; anything else rejects;
+  toward zero, parses a string holding an integer, and gives 0 when null,
+  missing, or the string "" or "null"; anything else rejects;
 * the boolean field takes true or false, null or missing gives false;
 * empty, malformed, single-quoted or non-object payloads reject.
 
@@ -75,12 +75,13 @@ def _number_text(text: Column, name: str) -> Column:
     """The last number given to field ``name`` in the payload's first object, as written.
 
     A parsed number has lost its zeros and exponent.  Escapes are blanked
-    first, so every quote left begins or ends a string.  Null where the
-    field's name itself is written with escapes.
+    first, so every quote left begins or ends a string.  A letter of the
+    field's name may itself be written as an escape.
     """
+    written = "".join(f"(?:{letter}|(?i:__{ord(letter):04x}))" for letter in name)
     plain = F.regexp_replace(text, r"(?s)\\.", "__")
     first = F.regexp_extract(plain, r'^[^"}]*+(?:"[^"]*+"[^"}]*+)*+', 0)
-    numbers = F.regexp_extract_all(first, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    numbers = F.regexp_extract_all(first, F.lit(rf'"{written}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
     return F.get(numbers, F.size(numbers) - 1)
 
 
@@ -96,13 +97,13 @@ def _text_field(v: Column, type_name: Column, name: str, text: Column):
 
 def _int32_field(v: Column, type_name: Column, name: str, text: Column):
     """(value, reason) for a 32-bit integer field held in a VARIANT."""
-    missing = _true(v.isNull() | (type_name == "VOID"))
+    string = F.try_variant_get(v, "$", "string")
+    missing = _true(v.isNull() | (type_name == "VOID") | ((type_name == "STRING") & string.isin("", "null")))
     # Numbers convert through a double, as the mapper does: a fraction
     # truncates toward zero, and the double must lie within 32 bits.
     as_double = F.try_variant_get(v, "$", "double")
     num_ok = _true(_is_number(type_name) & as_double.between(float(INT_MIN), float(INT_MAX)))
-    # A string must hold a (signed) integer within 32 bits.
-    string = F.try_variant_get(v, "$", "string")
+    # Any other string must hold a (signed) integer within 32 bits.
     digits = string.rlike("^[+-]?[0-9]+$")
     as_long = F.when(digits, F.regexp_replace(string, "^[+]?(-?)0*(?=[0-9])", "$1").try_cast("bigint"))
     text_ok = _true((type_name == "STRING") & as_long.between(INT_MIN, INT_MAX))
