@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import stage
+
 DEFAULT_BLOCK = 1 << 20
 
 _BLK = "__blk"
@@ -107,6 +109,22 @@ def running_in_group(df: DataFrame, group: Sequence[str], order_col: str,
     return joined.select(*[c for c in df.columns if c not in ("__v", _BLK)], total.alias(out))
 
 
+def number_in_order(df: DataFrame, group: str, order: Sequence[str], out: str) -> DataFrame:
+    """Add ``out`` = 0, 1, 2 and so on within each ``group``, in ``order``.
+
+    Rows are cut into contiguous slices of the whole order, and each slice
+    starts where the slices before it end, so no group meets in one task.
+    """
+    order = [group, *order]
+    slices = stage(df.repartitionByRange(*order).withColumn("__slice", F.spark_partition_id()))
+    sizes = slices.groupBy(group, "__slice").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.partitionBy(group).orderBy("__slice")
+    starts = sizes.select(group, "__slice", (F.sum("__size").over(before) - F.col("__size")).alias("__start"))
+    within = F.row_number().over(Window.partitionBy(group, "__slice").orderBy(*order)) - 1
+    numbered = _join_carry(slices.withColumn("__within", within), starts, [group, "__slice"])
+    return numbered.select(*df.columns, (F.col("__start") + F.col("__within")).alias(out))
+
+
 def first_position_at_or_above(points: DataFrame, queries: DataFrame,
                                group: Sequence[str], point_value: str, point_pos: str,
                                query_value: str, out: str,

@@ -111,6 +111,11 @@ def low_stock_table_unbounded(spark: SparkSession, root: str) -> DataFrame:
     return low_stock_table(spark, root, DEFAULT_LIMIT_MS, None)
 
 
+def low_stock_table_of(decoded: DataFrame, limit_ms: int = DEFAULT_LIMIT_MS) -> DataFrame:
+    """The low-stock table of any decoded product log, with no limit on waiting keys."""
+    return as_risk_table(suppress(low_stock_changes(decoded), limit_ms).select(*SUPPRESSED_COLUMNS))
+
+
 def low_stock_daily_digest(spark: SparkSession, root: str) -> DataFrame:
     """The low-stock table coalesced over one day of stream time per key."""
     return low_stock_table(spark, root, ONE_DAY_MS, None)
