@@ -45,7 +45,7 @@ def test_run_low_stock_table(spark, sf_small, tmp_path):
     lowstock.run_low_stock_table(spark, sf_small, out)
     sink = spark.read.parquet(f"{out}/sink")
     want = lowstock.outgoing_records(lowstock.low_stock_table(spark, sf_small))
-    assert _rows(sink.select("partition", F.col("key").cast("string"), "emit_offset",
+    assert _rows(sink.select("source_partition", F.col("key").cast("string"), "emit_offset",
                              F.unix_millis("timestamp"), F.col("value").cast("string"))) == _rows(want)
     assert _rows(spark.read.parquet(f"{out}/product-store")) == \
         _rows(lowstock.table_latest_query(spark, sf_small))
@@ -53,6 +53,6 @@ def test_run_low_stock_table(spark, sf_small, tmp_path):
     ordered = sink.withColumn("file", F.input_file_name()).collect()
     by_file = {}
     for r in ordered:
-        by_file.setdefault(r.file, []).append((r.key, r.emit_offset))
+        by_file.setdefault(r.file, []).append((r.key, r.source_partition, r.emit_offset))
     for rows in by_file.values():
         assert rows == sorted(rows)

@@ -76,29 +76,38 @@ def _number_text(text: Column, name: str) -> Column:
 
     A parsed number has lost its zeros and exponent.  Escapes are blanked
     first, so every quote left begins or ends a string.  A letter of the
-    field's name may itself be written as an escape.
+    field's name may itself be written as an escape, and its case is free:
+    the strict rules reject other cases elsewhere.
     """
-    written = "".join(f"(?:{letter}|(?i:__{ord(letter):04x}))" for letter in name)
+    written = "".join(f"(?:{letter}|__00{ord(letter.lower()):02x}|__00{ord(letter.upper()):02x})" for letter in name)
     plain = F.regexp_replace(text, r"(?s)\\.", "__")
     first = F.regexp_extract(plain, r'^[^"}]*+(?:"[^"]*+"[^"}]*+)*+', 0)
-    numbers = F.regexp_extract_all(first, F.lit(rf'"{written}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    numbers = F.regexp_extract_all(first, F.lit(rf'(?i)"{written}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
     return F.get(numbers, F.size(numbers) - 1)
 
 
 def _text_field(v: Column, type_name: Column, name: str, text: Column):
     """(value, reason) for a text field held in a VARIANT."""
     value = F.try_variant_get(v, "$", "string")
-    value = (F.when(_is_number(type_name), F.coalesce(_number_text(text, name), value))
+    written = _number_text(text, name)
+    exact = F.when(written.try_cast("double") == value.try_cast("double"), written)
+    value = (F.when(_is_number(type_name), F.coalesce(exact, value))
              .when(type_name != "VOID", value))
     reason = F.when(_true(_is_structured(type_name)),
                     F.lit(f"{name}: object or array where text is expected"))
     return value, reason
 
 
+def _no_number(v: Column, type_name: Column) -> Column:
+    """Whether a number field is missing, null, or a text that counts as null."""
+    string = F.try_variant_get(v, "$", "string")
+    return _true(v.isNull() | (type_name == "VOID") | ((type_name == "STRING") & string.isin("", "null")))
+
+
 def _int32_field(v: Column, type_name: Column, name: str, text: Column):
     """(value, reason) for a 32-bit integer field held in a VARIANT."""
     string = F.try_variant_get(v, "$", "string")
-    missing = _true(v.isNull() | (type_name == "VOID") | ((type_name == "STRING") & string.isin("", "null")))
+    missing = _no_number(v, type_name)
     # Numbers convert through a double, as the mapper does: a fraction
     # truncates toward zero, and the double must lie within 32 bits.
     as_double = F.try_variant_get(v, "$", "double")
@@ -187,6 +196,36 @@ def decode_frame(df: DataFrame, text_col: str, fields: Sequence[tuple[str, str]]
     return staged.select(*df.columns, F.inline(F.array(F.struct(verdict.alias(out)))))
 
 
+def decode_any_case(df: DataFrame, text_col: str, fields: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows whose payload reads by looser rules, with the ``fields`` as columns.
+
+    As ``decode_frame``, but unknown fields are ignored, the case of a field's
+    name doesn't matter (the last of several counts), and an array of one
+    object is read as that object.  A number field must be given: rows where
+    it is missing, null or an empty text are left out, like unreadable ones.
+    """
+    def last_given(name: str) -> Column:
+        named = F.filter("__given", lambda entry: F.lower(entry["key"]) == name.lower())
+        return F.try_element_at(named, F.lit(-1))["value"]
+
+    options = {name: value for name, value in _PARSE_OPTIONS.items() if name != "columnNameOfCorruptRecord"}
+    text = F.col(text_col)
+    array = F.from_json(text, "array<map<string,variant>>", options)
+    given = F.coalesce(F.from_json(text, "map<string,variant>", options), F.when(F.size(array) == 1, F.get(array, F.lit(0))))
+    rows = df.withColumn("__given", F.map_entries(given)).where(F.col("__given").isNotNull())
+    rows = rows.select(*df.columns, *(last_given(name).alias(f"__{name}") for name, _ in fields))
+    rows = rows.select("*", *(F.schema_of_variant(f"__{name}").alias(f"__type_{name}") for name, _ in fields))
+    readable, columns = F.lit(True), []
+    for name, kind in fields:
+        v, type_name = F.col(f"__{name}"), F.col(f"__type_{name}")
+        value, reason = _FIELD_KINDS[kind](v, type_name, name, text)
+        readable &= reason.isNull()
+        if kind == "int32":
+            readable &= ~_no_number(v, type_name)
+        columns.append(value.alias(name))
+    return rows.where(readable).select(*df.columns, *columns)
+
+
 def encode_payload(fields: Sequence[tuple[str, Column]]) -> Column:
     """JSON object text with every field present; nulls written as null."""
     return F.to_json(F.struct(*[c.alias(n) for n, c in fields]),

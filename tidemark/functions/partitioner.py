@@ -72,8 +72,8 @@ def murmur2(key: Column) -> Column:
 def sink_partition(key: Column, partitions: int) -> Column:
     """Partition a keyed producer assigns to ``key`` among ``partitions``.
 
-    Null keys have no hash; they are spread by the record's own position
-    (any value in range is valid for them).
+    Null keys have no hash; a producer may place them anywhere, and here they
+    go to partition 0.
     """
     positive = murmur2(key).bitwiseAND(F.lit(0x7FFFFFFF))
     return F.when(key.isNull(), F.lit(0)).otherwise(

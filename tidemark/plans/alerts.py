@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.jsoncodec import encode_payload
+from tidemark.functions.partitioner import sink_partition
 from tidemark.operators.records import (
     PRODUCT_FIELDS,
     decode_products,
@@ -21,7 +22,7 @@ from tidemark.operators.records import (
 from tidemark.schemas import LOW_STOCK_BELOW, RISK_TOPIC
 from tidemark.session import new_work_dir
 from tidemark.sources.logs import distinct_positions, keyed_records, read_log, table_path
-from tidemark.sources.sinks import write_by_output
+from tidemark.sources.sinks import SINK_PARTITIONS, in_key_order, write_by_output
 
 ALERT_COLUMNS = ["partition", "offset", "key", "ts_ms", "id", "name", "stock", "trendProduct"]
 
@@ -76,6 +77,7 @@ def alert_output_rows(decoded: DataFrame, below: int = LOW_STOCK_BELOW) -> DataF
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
         F.col("key").cast("binary").alias("key"),
+        F.when(is_alert, sink_partition(F.col("key"), SINK_PARTITIONS)).alias("sink_partition"),
         F.when(is_alert, encode_payload([
             ("id", F.col("d.id")), ("name", F.col("d.name")),
             ("stock", F.col("d.stock")), ("trendProduct", F.lit(True))]))
@@ -86,27 +88,20 @@ def alert_output_rows(decoded: DataFrame, below: int = LOW_STOCK_BELOW) -> DataF
     )
 
 
-def in_source_order(rows: DataFrame) -> DataFrame:
-    """Rows as contiguous, ordered runs of (output, source partition, offset).
-
-    Range partitioning keeps a busy source partition spread over several
-    tasks while every file holds one ordered run, so reading files in name
-    order gives each partition's records in offset order.
-    """
-    order = ["output", "source_partition", "source_offset"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def write_alerts(decoded: DataFrame, out: str, below: int = LOW_STOCK_BELOW) -> None:
+    """Writes ``out/output=sink/sink_partition=<n>`` and ``out/output=quarantine``, each log position once."""
+    rows = alert_output_rows(decoded, below).dropDuplicates(["source_partition", "source_offset"])
+    write_by_output(in_key_order(rows), out, "output", "sink_partition")
 
 
 def run_low_stock_alerts(spark: SparkSession, root: str, out: str,
                          below: int = LOW_STOCK_BELOW) -> None:
     """Batch job: sink records and the quarantine in one pass over the log.
 
-    Writes ``out/output=sink`` (product-risk records in wire layout, with the
-    source position) and ``out/output=quarantine`` (rejected payloads).
+    The sink holds product-risk records in wire layout, placed by key, with
+    their source position; the quarantine holds the rejected payloads.
     """
-    decoded = with_decoded(product_records(spark, root, once=False), PRODUCT_FIELDS)
-    rows = alert_output_rows(decoded, below).dropDuplicates(["source_partition", "source_offset"])
-    write_by_output(in_source_order(rows), out)
+    write_alerts(with_decoded(product_records(spark, root, once=False), PRODUCT_FIELDS), out, below)
 
 
 def alerts_from_sink(sink_rows: DataFrame) -> DataFrame:

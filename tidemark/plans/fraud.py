@@ -25,12 +25,11 @@ from tidemark.operators.records import (
 )
 from tidemark.schemas import CARD_MASK, FRAUD_TOPIC
 from tidemark.sources.logs import distinct_positions, keyed_records, read_log, table_path
-from tidemark.sources.sinks import write_by_output
+from tidemark.sources.sinks import SINK_PARTITIONS, in_key_order, write_by_output
 
 FEED_COLUMNS = ["partition", "offset", "ts_ms", "key", "userId", "eventType", "cardId"]
 AUDIT_COLUMNS = ["partition", "offset", "key", "ts_ms", "userId", "eventType",
                  "card_masked", "is_null"]
-SINK_PARTITIONS = 6
 
 
 def user_records(spark: SparkSession, root: str, once: bool = True) -> DataFrame:
@@ -206,14 +205,9 @@ def fraud_output_rows(decoded: DataFrame, partitions: int = SINK_PARTITIONS) ->
     )
 
 
-def in_key_order(rows: DataFrame) -> DataFrame:
-    """Rows as contiguous runs of (output, sink partition, key, source position).
-
-    Each file holds one ordered run, so a key's records keep their source
-    order within its sink partition, and a hot user spans several tasks.
-    """
-    order = ["output", "sink_partition", "key", "source_partition", "source_offset"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def write_feed(decoded: DataFrame, out: str, partitions: int = SINK_PARTITIONS) -> None:
+    """Writes the feed, placed by user, with the audit tap and the quarantine beside it."""
+    write_by_output(in_key_order(fraud_output_rows(decoded, partitions)), out, "output", "sink_partition")
 
 
 def run_fraud_feed(spark: SparkSession, root: str, out: str,
@@ -225,8 +219,7 @@ def run_fraud_feed(spark: SparkSession, root: str, out: str,
     ``out/output=audit`` and ``out/output=quarantine``.
     """
     decoded = with_decoded(user_records(spark, root), USER_EVENT_FIELDS)
-    write_by_output(in_key_order(fraud_output_rows(decoded, partitions)), out,
-                    "output", "sink_partition")
+    write_feed(decoded, out, partitions)
 
 
 def feed_from_sink(sink_rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.jsoncodec import DELETE_TEXT, encode_payload
+from tidemark.functions.partitioner import sink_partition
 from tidemark.operators.ordered import DEFAULT_BLOCK
 from tidemark.operators.records import (
     PRODUCT_FIELDS,
@@ -35,10 +36,12 @@ from tidemark.operators.tables import (
 )
 from tidemark.plans.alerts import product_records
 from tidemark.schemas import LOW_STOCK_BELOW, RISK_TOPIC
-from tidemark.session import stage
+from tidemark.session import new_work_dir, stage
 from tidemark.sources.logs import distinct_positions, keyed_records, read_log, table_path
-from tidemark.sources.sinks import write_keyed_folder
+from tidemark.sources.sinks import SINK_PARTITIONS, write_keyed_folder
 
+# Order of one key's records in the product-risk sink.
+SINK_ORDER = ["source_partition", "emit_offset"]
 ONE_DAY_MS = 86_400_000
 REFERENCE_MAX_RECORDS = 2
 TABLE_COLUMNS = ["partition", "key", "emit_offset", "offset", "ts_ms", "id", "name",
@@ -143,9 +146,16 @@ def low_stock_episodes(spark: SparkSession, root: str) -> DataFrame:
     return episodes(table_filter(spark, root))
 
 
-def compact_product_topic(spark: SparkSession, root: str) -> DataFrame:
-    """The product log compacted to the newest record per key and partition."""
-    return compact(read_log(spark, table_path(root, "product_records")))
+def compact_product_topic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the newest record per key and partition of the product log, to ``out`` or a new folder.
+
+    The folder holds contiguous runs of each partition in offset order.
+    """
+    out = out or new_work_dir(spark, "compacted-log")
+    newest = compact(read_log(spark, table_path(root, "product_records")))
+    order = ["partition", "offset"]
+    newest.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(out)
+    return spark.read.schema(newest.schema).parquet(out)
 
 
 # Reference SQL (DuckDB dialect) of the compaction, over a view named
@@ -174,13 +184,22 @@ def product_rejects(spark: SparkSession, root: str) -> DataFrame:
                                                     PRODUCT_FIELDS)))
 
 
+def risk_sink_records(table: DataFrame, partitions: int = SINK_PARTITIONS) -> DataFrame:
+    """Changes as product-risk records in wire layout, each with its key's sink partition and its source."""
+    return table.select(
+        F.col("key").cast("binary").alias("key"), sink_value().cast("binary").alias("value"),
+        F.lit(RISK_TOPIC).alias("topic"), F.timestamp_millis("ts_ms").alias("timestamp"),
+        sink_partition(F.col("key"), partitions).alias("partition"),
+        F.col("partition").alias("source_partition"), "emit_offset")
+
+
 def run_low_stock_table(spark: SparkSession, root: str, out: str,
                         limit_ms: int = DEFAULT_LIMIT_MS,
                         max_records: int | None = REFERENCE_MAX_RECORDS) -> None:
     """Batch job: sink records in per-key order, quarantine and product store.
 
     Writes ``out/sink`` (product-risk records: JSON upserts, ``null``
-    deletes, ordered by key and release), ``out/quarantine`` and
+    deletes, placed by key and in order of release), ``out/quarantine`` and
     ``out/product-store`` (the materialized product table).  With a buffer
     limit, an overflow fails the job before the sink is committed.
     """
@@ -193,11 +212,7 @@ def run_low_stock_table(spark: SparkSession, root: str, out: str,
     table_latest(accepted).write.mode("overwrite").parquet(f"{out}/product-store")
     changes = low_stock_changes(accepted.where(F.col("key").isNotNull()))
     table = as_risk_table(suppress(changes, limit_ms, max_records).select(*SUPPRESSED_COLUMNS))
-    sink = outgoing_records(table).select(
-        "key", F.col("value_text").cast("binary").alias("value"),
-        F.lit(RISK_TOPIC).alias("topic"), F.timestamp_millis("ts_ms").alias("timestamp"),
-        "partition", "emit_offset")
-    write_keyed_folder(sink, f"{out}/sink", ["emit_offset"])
+    write_keyed_folder(risk_sink_records(table), f"{out}/sink", SINK_ORDER)
 
 
 def filter_low_stock_query(spark: SparkSession, root: str) -> DataFrame:

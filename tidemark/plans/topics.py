@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from tidemark.functions.partitioner import sink_partition
 from tidemark.operators.records import PRODUCT_FIELDS, USER_EVENT_FIELDS, with_decoded
 from tidemark.plans.alerts import alert_output_rows
-from tidemark.plans.fraud import SINK_PARTITIONS, fraud_output_rows
+from tidemark.plans.fraud import fraud_output_rows
 from tidemark.plans.lowstock import sink_value
 from tidemark.plans.streams import low_stock_table_batches
 from tidemark.schemas import RISK_TOPIC
 from tidemark.session import new_work_dir
 from tidemark.sources.logs import keyed_records, read_log_stream, table_path
-from tidemark.sources.sinks import write_kafka
+from tidemark.sources.sinks import SINK_PARTITIONS, write_kafka
 from tidemark.streaming.runner import new_positions, run_stream, write_batch_outputs
 
 TOPIC_RECORD = ["job", "topic", "source_partition", "source_offset", "key", "value", "partition", "ts_ms"]
