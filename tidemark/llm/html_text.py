@@ -7,21 +7,24 @@ article's body.  Siblings are kept when they score well too, paragraphs beside
 it when they read like prose, and headings when what they head is kept.  Inside
 an ``article`` or ``main`` element everything but lists of links belongs to it.
 
-Elements named like page furniture are left out, unless they hold the page's
-main ``article`` or most of its text: such a name tells of the layout.
+Forms and elements named like page furniture are left out, unless they hold the
+page's main ``article`` or most of its text: such a form or name belongs to the
+layout.  A ``header`` inside an article holds its title and is read.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-SKIPPED = frozenset(("script style noscript template head nav header footer aside form button select "
+SKIPPED = frozenset(("script style noscript template head nav header footer aside button select "
                      "textarea iframe object svg dialog menu").split())
 BLOCKS = frozenset(("address article aside blockquote body dd details div dl dt fieldset figcaption figure "
                     "footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary "
@@ -56,7 +59,7 @@ LINK_LIST = 0.5
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "skipped", "points", "needed")
+    __slots__ = ("tag", "parent", "children", "skipped", "points", "needed", "in_article")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool, needed: float = 0.0):
         self.tag, self.parent, self.skipped = tag, parent, skipped
@@ -64,6 +67,7 @@ class Element:
         self.needed = needed
         self.children: list[Element | str] = []
         self.points = TAG_POINTS.get(tag, 0.0)
+        self.in_article: bool = tag in ARTICLES or parent is not None and parent.in_article
 
 
 class TreeBuilder(HTMLParser):
@@ -73,6 +77,13 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None, False)
         self.named: list[Element] = []
+        self.open: Counter[str] = Counter()
+
+    def leave(self, node: Element) -> None:
+        """Closes ``node`` and all that is open in it."""
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
@@ -81,32 +92,35 @@ class TreeBuilder(HTMLParser):
             node = self.at
             while node.parent is not None:
                 if tag in ENDED_BY.get(node.tag, ()):
-                    self.at = node.parent
+                    self.leave(node)
                     break
                 if node.tag in BLOCKS:
                     break
                 node = node.parent
-        names = [value for name, value in attrs if value and name in ("class", "id") and FURNITURE.search(value)]
-        needed = (NEARLY_ALL if any(map(DISCUSSION.search, names)) else MOST) if names else 0.0
+        title = tag == "header" and self.at.in_article
+        names = [value for name, value in attrs if value and name in ("class", "id")
+                 and (DISCUSSION if title else FURNITURE).search(value)]
+        needed = (NEARLY_ALL if any(map(DISCUSSION.search, names)) else MOST) if names or tag == "form" else 0.0
         hidden = any(name == "hidden" for name, _ in attrs)
-        node = Element(tag, self.at, self.at.skipped or tag in SKIPPED or hidden, needed)
+        node = Element(tag, self.at, self.at.skipped or tag in SKIPPED and not title or hidden, needed)
         self.at.children.append(node)
-        if names and not node.skipped:
+        if needed and not node.skipped:
             self.named.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and tag not in ("html", "body"):
-            self.at = self.at.parent or self.at
+            self.leave(self.at)
 
     def handle_endtag(self, tag):
-        node = self.at
-        while node.parent is not None and node.tag != tag:
-            node = node.parent
-        if node.parent is not None:
-            self.at = node.parent
+        if self.open[tag]:
+            node = self.at
+            while node.tag != tag:
+                node = node.parent
+            self.leave(node)
 
     def handle_data(self, data):
         if not self.at.skipped:
@@ -150,19 +164,47 @@ def _blocks(top: Element) -> list[tuple[Element, str, int]]:
     return found
 
 
+def _inner_first(root: Element) -> list[Element]:
+    """All elements, each after those inside it."""
+    order, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        order.append(node)
+        todo.extend(child for child in node.children if isinstance(child, Element))
+    return order[::-1]
+
+
+def _with_inner(order: list[Element], own: dict[Element, np.ndarray]) -> dict[Element, np.ndarray]:
+    """Every element's own figures plus those of all elements inside it."""
+    sums, found = dict(own), {}
+    for node in order:
+        if node in sums:
+            found[node] = sums[node]
+            if node.parent is not None:
+                sums[node.parent] = sums.get(node.parent, 0) + sums[node]
+    return found
+
+
+def _within(order: list[Element], tops: set[Element]) -> set[Element]:
+    """The elements of ``tops`` and all inside them."""
+    found: set[Element] = set()
+    for node in reversed(order):
+        if node in tops or node.parent in found:
+            found.add(node)
+    return found
+
+
 def _points(text: str) -> float:
     return 1 + text.count(",") + min(len(text) / 100, 3)
 
 
 def _skip_furniture(root: Element, named: list[Element]) -> None:
     """Marks the ``named`` elements as skipped that hold neither the main article nor most of the text."""
-    held: dict[Element, float] = {}
+    own: dict[Element, float] = {}
     for block, text, linked in _blocks(root):
-        points = _points(text) * (1 - min(1, linked / len(text)))
-        node = block
-        while node is not None:
-            held[node] = held.get(node, 0.0) + points
-            node = node.parent
+        own[block] = own.get(block, 0.0) + _points(text) * (1 - min(1, linked / len(text)))
+    order = _inner_first(root)
+    held = _with_inner(order, own)
     articles, spared = set(), set()
     for tag in ARTICLES:
         node = max((n for n in held if n.tag == tag and not n.needed), key=held.__getitem__, default=None)
@@ -172,14 +214,10 @@ def _skip_furniture(root: Element, named: list[Element]) -> None:
             node = node.parent
     articles.discard(None)
 
-    def beside_article(node: Element | None) -> bool:
-        while node is not None and node not in articles:
-            node = node.parent
-        return bool(articles) and node is None
-
+    in_articles = _within(order, articles)
     for node in named:
         if node not in spared:
-            needed = NEARLY_ALL if beside_article(node) else node.needed
+            needed = NEARLY_ALL if articles and node not in in_articles else node.needed
             node.skipped = held.get(node, 0.0) <= needed * held.get(root, 0.0)
 
 
@@ -188,7 +226,7 @@ def _is_prose(text: str, size: int, linked: int) -> bool:
     return linked < PROSE_LINKS * size if size >= PROSE_CHARS else not linked and bool(SENTENCE_END.search(text))
 
 
-def _article_parts(best: Element, blocks: list[tuple[Element, str, int]], sizes: dict[Element, list[int]],
+def _article_parts(best: Element, blocks: list[tuple[Element, str, int]], sizes: dict[Element, np.ndarray],
                    scores_well) -> tuple[set[Element], Element | None]:
     """The elements that make up the article around ``best``, and the ``article`` or ``main`` that holds them."""
     article = best.parent if best.tag not in ARTICLES else None
@@ -234,15 +272,11 @@ def main_text(html: str) -> str:
     if builder.named:
         _skip_furniture(builder.root, builder.named)
     blocks = _blocks(builder.root)
-    sizes: dict[Element, list[int]] = {}
+    order = _inner_first(builder.root)
+    own: dict[Element, np.ndarray] = {}
     scored: dict[Element, None] = {}
     for block, text, linked in blocks:
-        node = block
-        while node is not None:
-            total = sizes.setdefault(node, [0, 0])
-            total[0] += len(text)
-            total[1] += linked
-            node = node.parent
+        own[block] = own.get(block, 0) + np.array([len(text), linked])
         points = _points(text)
         node = block.parent if block.tag in PARAGRAPHS else block
         for share in PASSED_ON:
@@ -253,6 +287,7 @@ def main_text(html: str) -> str:
             node = node.parent
     if not scored:
         return ""
+    sizes = _with_inner(order, own)
 
     def score(node: Element) -> float:
         text, linked = sizes.get(node, (0, 0))
@@ -268,13 +303,9 @@ def main_text(html: str) -> str:
         between.add(node)
         node = node.parent if node is not article else None
 
-    def inside(node: Element | None) -> bool:
-        while node is not None and node not in kept:
-            node = node.parent
-        return node is not None
-
+    inside = _within(order, kept)
     return "\n".join(text for block, text, linked in blocks
-                     if inside(block) or block in between and linked < LINK_LIST * len(text))
+                     if block in inside or block in between and linked < LINK_LIST * len(text))
 
 
 def extract(html: str | Column) -> Column:
