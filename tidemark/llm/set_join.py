@@ -18,7 +18,7 @@ different groups, in blocks of a fixed size whatever the node's.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -142,7 +142,8 @@ def candidates(nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
 
     Most documents of a large node are in one group by now.  Each document
     outside it is compared with all of the node.  Both sides are cut into
-    blocks of about ``most`` documents, so a task's memory is bounded.
+    blocks of about ``most`` documents, so a task's memory is bounded.  Of all
+    nodes that a pair shares, the smallest hands it out.
     """
     grouped = (nodes.select("node", "doc").join(groups, F.col("doc") == groups["node_"], "left")
                .select("node", "doc", F.coalesce("root", "doc").alias("root")))
@@ -151,13 +152,15 @@ def candidates(nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
                                        F.max_by("root", F.struct("count", "root")).alias("main"))
              .filter("size > main_size"))
     blocks = lambda size: F.ceil(size / most).cast("long")
-    mixed = (grouped.join(facts, "node").join(sets.select("doc", "n_shingles", "sketch"), "doc")
+    mixed = stage(grouped.join(facts, "node").withColumn("in_main", F.col("root") == F.col("main")))
+    shared = mixed.groupBy("doc").agg(F.collect_list("node").alias("nodes"))
+    mixed = (mixed.join(sets.select("doc", "n_shingles", "sketch").join(shared, "doc"), "doc")
              .withColumn("across", blocks(F.col("size"))).withColumn("down", blocks(F.col("size") - F.col("main_size"))))
     place = F.xxhash64("doc")
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    facts_of = ("node", "doc", "root", "n_shingles", "sketch")
+    facts_of = ("node", "doc", "root", "in_main", "nodes", "n_shingles", "sketch")
     all_of = mixed.select(*facts_of, F.pmod(place, "across").alias("x"), every("down").alias("y"), F.lit(False).alias("outside"))
-    outside = (mixed.filter(F.col("root") != F.col("main"))
+    outside = (mixed.filter(~F.col("in_main"))
                .select(*facts_of, every("across").alias("x"), F.pmod(place, "down").alias("y"), F.lit(True).alias("outside")))
     block = ["node", "x", "y"]
     needed = equal_bits_needed(percent)
@@ -178,22 +181,28 @@ def candidates(nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
         found = [np.empty((2, 0), np.int64)]
         if len(table):
             doc, root, size = (table[name].to_numpy() for name in ("doc", "root", "n_shingles"))
-            outside = table["outside"].to_numpy()
+            outside, in_main = table["outside"].to_numpy(), table["in_main"].to_numpy()
+            nodes = lru_cache(None)(lambda row: frozenset(table["nodes"][row].as_py()))
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(table), -1)
             for start, end in zip(starts[:-1], starts[1:]):
                 first = start + int(np.count_nonzero(~outside[start:end]))
                 right, left = slice(start, first), slice(first, end)
                 apart = np.bitwise_count(sketch[left, None] ^ sketch[None, right]).sum(axis=2, dtype=np.int64)
                 sizes = size[left, None], size[None, right]
-                similar = ((apart <= FUNCTIONS - needed) & (root[left, None] != root[None, right])
+                # Two documents outside the main group meet on either side.
+                once = in_main[None, right] | (doc[left, None] > doc[None, right])
+                similar = ((apart <= FUNCTIONS - needed) & (root[left, None] != root[None, right]) & once
                            & (100 * np.minimum(*sizes) >= percent * np.maximum(*sizes)))
                 a, b = np.nonzero(similar)
-                found.append(np.stack((doc[left][a], doc[right][b])))
+                node = table["node"][start].as_py()
+                smallest = np.array([min(nodes(i) & nodes(j)) == node for i, j in
+                                     zip((a + first).tolist(), (b + start).tolist())], bool)
+                found.append(np.stack((doc[left][a[smallest]], doc[right][b[smallest]])))
         a, b = np.concatenate(found, axis=1)
         return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
 
     return (all_of.union(outside).repartition(*block).sortWithinPartitions(*block, "outside")
-            .mapInArrow(compare, "a long, b long").distinct())
+            .mapInArrow(compare, "a long, b long"))
 
 
 def first_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
