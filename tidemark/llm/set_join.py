@@ -37,8 +37,11 @@ TREES = 12
 # Levels branched before nodes are counted, and levels in all.
 LEVELS_AT_ONCE = 3
 LEVELS = 9
-# Documents that are compared with each other at once.
+# Documents of a node that is no longer branched.
 NODE_DOCUMENTS = 256
+# Nodes too large at the last level are compared in blocks of so many times as many, some documents at a time.
+BLOCK_NODES = 8
+AT_A_TIME = 64
 # Hash functions.  The trees branch by the first ones; each gives the sketch one bit.
 FUNCTIONS = 1024
 BRANCHING = 64
@@ -142,7 +145,7 @@ def candidates(nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
 
     Most documents of a large node are in one group by now.  Each document
     outside it is compared with all of the node.  Both sides are cut into
-    blocks of about ``most`` documents, so a task's memory is bounded.  Of all
+    blocks of a fixed size, so a task's memory is bounded.  Of all
     nodes that a pair shares, the smallest hands it out.
     """
     grouped = (nodes.select("node", "doc").join(groups, F.col("doc") == groups["node_"], "left")
@@ -151,7 +154,7 @@ def candidates(nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
     facts = (parts.groupBy("node").agg(F.sum("count").alias("size"), F.max("count").alias("main_size"),
                                        F.max_by("root", F.struct("count", "root")).alias("main"))
              .filter("size > main_size"))
-    blocks = lambda size: F.ceil(size / most).cast("long")
+    blocks = lambda size: F.ceil(size / (most * BLOCK_NODES)).cast("long")
     mixed = stage(grouped.join(facts, "node").withColumn("in_main", F.col("root") == F.col("main")))
     shared = mixed.groupBy("doc").agg(F.collect_list("node").alias("nodes"))
     mixed = (mixed.join(sets.select("doc", "n_shingles", "sketch").join(shared, "doc"), "doc")
@@ -186,18 +189,19 @@ def candidates(nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(table), -1)
             for start, end in zip(starts[:-1], starts[1:]):
                 first = start + int(np.count_nonzero(~outside[start:end]))
-                right, left = slice(start, first), slice(first, end)
-                apart = np.bitwise_count(sketch[left, None] ^ sketch[None, right]).sum(axis=2, dtype=np.int64)
-                sizes = size[left, None], size[None, right]
-                # Two documents outside the main group meet on either side.
-                once = in_main[None, right] | (doc[left, None] > doc[None, right])
-                similar = ((apart <= FUNCTIONS - needed) & (root[left, None] != root[None, right]) & once
-                           & (100 * np.minimum(*sizes) >= percent * np.maximum(*sizes)))
-                a, b = np.nonzero(similar)
-                node = table["node"][start].as_py()
-                smallest = np.array([min(nodes(i) & nodes(j)) == node for i, j in
-                                     zip((a + first).tolist(), (b + start).tolist())], bool)
-                found.append(np.stack((doc[left][a[smallest]], doc[right][b[smallest]])))
+                right, node = slice(start, first), table["node"][start].as_py()
+                for at in range(first, end, AT_A_TIME):
+                    left = slice(at, min(at + AT_A_TIME, end))
+                    apart = np.bitwise_count(sketch[left, None] ^ sketch[None, right]).sum(axis=2, dtype=np.int64)
+                    sizes = size[left, None], size[None, right]
+                    # Two documents outside the main group meet on either side.
+                    once = in_main[None, right] | (doc[left, None] > doc[None, right])
+                    similar = ((apart <= FUNCTIONS - needed) & (root[left, None] != root[None, right]) & once
+                               & (100 * np.minimum(*sizes) >= percent * np.maximum(*sizes)))
+                    a, b = np.nonzero(similar)
+                    smallest = np.array([min(nodes(i) & nodes(j)) == node for i, j in
+                                         zip((a + at).tolist(), (b + start).tolist())], bool)
+                    found.append(np.stack((doc[left][a[smallest]], doc[right][b[smallest]])))
         a, b = np.concatenate(found, axis=1)
         return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
 
