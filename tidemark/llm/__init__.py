@@ -1,5 +1,5 @@
 """Operators that turn raw documents, pages and chat logs into training data.
 
 Each module holds one operator with its general interface, and a thin
-``*_query`` function that applies it to the tables under a folder.
+function that applies it to the tables under a folder.
 """
