@@ -52,8 +52,9 @@ def test_offset_report_reads_positions_only(spark, sf_small):
         assert schema == "struct<topic:string,partition:int,offset:bigint,timestamp:timestamp>"
 
 
-@pytest.mark.parametrize("query", [resume.low_stock_alerts_resume, resume.fraud_feed_resume,
-                                   resume.product_store_restore])
+# What the restarted jobs read, before they write their results.
+@pytest.mark.parametrize("query", [resume.products_after_commits, resume.events_after_commits,
+                                   resume.pending_products])
 def test_restarts_skip_the_log_before_the_commits(spark, sf_small, query):
     plan = _plan(query(spark, sf_small))
     assert re.search(r"PushedFilters: \[[^\n]*GreaterThanOrEqual\(offset,", plan)
