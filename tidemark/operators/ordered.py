@@ -133,34 +133,31 @@ def first_position_at_or_above(points: DataFrame, queries: DataFrame,
     whose ``point_value`` is at least the query's ``query_value``.
 
     This is an as-of search run as a suffix minimum over values sorted in
-    descending order.  Values are cut into buckets of ``bucket_width`` so no
-    window covers more than one bucket of one group; a per-bucket minimum
-    over higher buckets is carried in.  Returns ``queries`` with ``out``
-    (null when no point reaches the value).
+    descending order.  Of equal values only the smallest position counts, and
+    equal queries are answered once, so a busy moment is combined before the
+    shuffle.  Values are cut into buckets of ``bucket_width``: a window sorts
+    at most that many whole-number values of one group, twice, however many
+    rows have them.  A per-bucket minimum over higher buckets is carried in.
+    Returns ``queries`` with ``out`` (null when no point reaches the value).
     """
     group = list(group)
-    qcols = queries.columns
-    pts = points.select(*group, F.col(point_value).alias("__val"),
-                        F.col(point_pos).alias("__pos"), F.lit(0).alias("__kind"))
-    qs = queries.select(*group, F.col(query_value).alias("__val"),
-                        F.lit(None).cast("long").alias("__pos"), F.lit(1).alias("__kind"),
-                        F.struct(*[F.col(c) for c in qcols]).alias("__q"))
-    both = pts.withColumn("__q", F.lit(None).cast(qs.schema["__q"].dataType)).unionByName(qs)
-    both = both.withColumn(_BLK, F.floor(F.col("__val") / F.lit(bucket_width)).cast("long"))
+    bucket = F.floor(F.col("__val") / F.lit(bucket_width)).cast("long")
+    pts = (points.groupBy(*group, F.col(point_value).alias("__val")).agg(F.min(point_pos).alias("__pos"))
+           .withColumn(_BLK, bucket))
+    asked = queries.select(*group, F.col(query_value).alias("__val")).distinct().withColumn(_BLK, bucket)
+    both = pts.withColumn("__kind", F.lit(0)).unionByName(
+        asked.withColumn("__kind", F.lit(1)), allowMissingColumns=True)
     # Descending value; at equal value, points come before queries (>=).
     w = (Window.partitionBy(*group, _BLK).orderBy(F.col("__val").desc(), F.col("__kind"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = both.withColumn("__in", F.min("__pos").over(w)).where(F.col("__kind") == 1)
 
-    per_bucket = (pts.withColumn(_BLK, F.floor(F.col("__val") / F.lit(bucket_width)).cast("long"))
-                  .groupBy(*group, _BLK).agg(F.min("__pos").alias("__b")))
     # Every bucket that holds a query or a point; the carry is the minimum
     # over all strictly higher buckets of the group.
-    buckets = within.select(*group, _BLK).distinct().join(per_bucket, [*group, _BLK], "full")
     w_up = Window.partitionBy(*group).orderBy(F.col(_BLK).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    bounds = buckets.select(*group, _BLK, F.min("__b").over(w_up).alias("__carry"))
-
-    joined = _join_carry(within, bounds, [*group, _BLK])
-    return joined.select(*[F.col(f"__q.{c}").alias(c) for c in qcols],
-                         F.least(F.col("__in"), F.col("__carry")).alias(out))
+    bounds = both.groupBy(*group, _BLK).agg(F.min("__pos").alias("__b")).select(
+        *group, _BLK, F.min("__b").over(w_up).alias("__carry"))
+    found = _join_carry(within, bounds, [*group, _BLK]).select(
+        *group, "__val", F.least("__in", "__carry").alias(out))
+    return _join_carry(queries.withColumn("__val", F.col(query_value)), found, [*group, "__val"]).drop("__val")
