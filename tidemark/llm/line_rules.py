@@ -34,11 +34,28 @@ MIN_SEPARATORS = 3
 MAX_CHARS_PER_LINK = 30
 # Phrases of page furniture, as whole words; a short line fails when they make up
 # more than this share of it.
-BOILERPLATE = (r"(?i)(?<![\p{L}\p{N}])(?:(?:(?:copyright|©|\(c\)).*)?all rights reserved|cookie policy"
-               r"|privacy policy|terms of use|terms of service|sign in|log in|subscribe to our newsletter"
-               r"|skip to content|enable javascript|click here|share this|back to top|read more)(?![\p{L}\p{N}])")
+RIGHTS_RESERVED = ["all rights reserved", "alle rechte vorbehalten", "tous droits réservés",
+                   "todos los derechos reservados"]
+FURNITURE = [
+    "cookie policy", "privacy policy", "terms of use", "terms of service", "sign in", "log in",
+    "subscribe to our newsletter", "skip to content", "enable javascript", "click here", "share this", "back to top",
+    "read more",
+    "cookie-richtlinie", "datenschutzerklärung", "nutzungsbedingungen", "impressum", "anmelden", "einloggen",
+    "newsletter abonnieren", "zum inhalt springen", "hier klicken", "nach oben", "weiterlesen",
+    "politique de cookies", "politique de confidentialité", "conditions d'utilisation", "mentions légales",
+    "se connecter", "abonnez-vous à notre newsletter", "aller au contenu", "cliquez ici", "retour en haut",
+    "lire la suite",
+    "política de cookies", "política de privacidad", "condiciones de uso", "aviso legal", "iniciar sesión",
+    "suscríbete a nuestro boletín", "saltar al contenido", "haz clic aquí", "volver arriba", "leer más"]
+BOILERPLATE = (r"(?iu)(?<![\p{L}\p{N}])(?:(?:(?:copyright|©|\(c\)).*)?(?:" + "|".join(RIGHTS_RESERVED) + ")|"
+               + "|".join(FURNITURE) + r")(?![\p{L}\p{N}])")
 MAX_BOILERPLATE = 80
 BOILERPLATE_SHARE = 0.5
+# Scripts that put no space between words; this many of their letters count as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+LETTERS_PER_WORD = 2
+# Signs that end or divide sentences.  Thai and Lao prose does without them.
+PUNCTUATION = r"[.!?:;…。！？।။។؟۔\p{IsThai}\p{IsLao}]"
 
 
 def _text(column: Column) -> Column:
@@ -62,7 +79,7 @@ def line_passes(line: Column) -> Column:
     size = F.length(line)
     signs = _count(line, RARE_SIGNS)
     noisy = (signs >= MIN_RARE_SIGNS) & (signs > MAX_RARE_SIGNS * size)
-    unpunctuated = (size > MAX_UNPUNCTUATED) & ~line.rlike("[.!?:;…。！？]")
+    unpunctuated = (size > MAX_UNPUNCTUATED) & ~line.rlike(PUNCTUATION)
     links = _count(line, SEPARATORS)
     navigation = (links >= MIN_SEPARATORS) & (size <= MAX_CHARS_PER_LINK * links)
     others = F.length(F.regexp_replace(line, BOILERPLATE, ""))
@@ -116,9 +133,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a struct column ``rules`` of counts, verdict and cleaned text.
 
     Fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words``, ``base_failed``, ``kept`` and ``cleaned`` (the text
-    without failed lines).  A null text counts as empty and is rejected.  An
-    existing column named ``rules`` is replaced.
+    ``n_repeat_words``, ``base_failed``, ``kept``, ``cleaned`` (the text
+    without failed lines) and ``kept_in_any_script``, which differs from
+    ``kept`` in that it also counts words of scripts written without spaces.
+    A null text counts as empty and is rejected.  An existing column named
+    ``rules`` is replaced.
     """
     source, words, hashes, windows = (new_name(docs, n)
                                       for n in ("_source", "_words", "_hashes", "_windows"))
@@ -140,10 +159,13 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     counted = new_name(docs, "_counted")
     frame = frame.withColumn(counted, counts)
     value = F.col(counted)
-    failed = ((value["n_words"] < MIN_WORDS)
-              | (100 * value["n_repeat_words"] > MAX_REPEATED_PERCENT * value["n_words"]))
+    few = value["n_words"] < MIN_WORDS
+    repetitive = 100 * value["n_repeat_words"] > MAX_REPEATED_PERCENT * value["n_words"]
     enough = F.length(value["cleaned"]) >= MIN_KEPT_SHARE * F.length(body)
-    rules = value.withField("base_failed", failed).withField("kept", ~failed & enough)
+    unspaced = F.length(F.regexp_replace(body, f"[^{UNSPACED}]+", ""))
+    short = few & (value["n_words"] + unspaced / LETTERS_PER_WORD < MIN_WORDS)
+    rules = (value.withField("base_failed", few | repetitive).withField("kept", ~(few | repetitive) & enough)
+             .withField("kept_in_any_script", ~(short | repetitive) & enough))
     # A one-row generator ends the work: a filter on the verdict stays above
     # it and does not repeat the counts.
     return frame.select(*(f"`{c}`" for c in docs.columns if c.lower() != "rules"),
@@ -160,8 +182,9 @@ def rule_report(spark: SparkSession, root: str) -> DataFrame:
 def clean_documents(docs: DataFrame, text: str = "text", n_chars: str = "n_chars") -> DataFrame:
     """Kept documents with failed lines removed; columns as in ``docs``.
 
+    Prose in a script without spaces, such as Chinese or Thai, is kept too.
     A column named ``n_chars`` is brought up to date with the cleaned text.
     """
-    kept = measure(docs, text).filter("rules.kept")
+    kept = measure(docs, text).filter("rules.kept_in_any_script")
     fresh = {text: F.col("rules.cleaned"), n_chars: F.length("rules.cleaned").cast("long")}
     return kept.select(*(fresh[c].alias(c) if c in fresh else F.col(f"`{c}`") for c in docs.columns))
