@@ -61,12 +61,14 @@ def render(messages: DataFrame) -> DataFrame:
     is the ``start`` (from 0) and ``length`` in characters of an assistant's
     escaped text within ``formatted``.
     """
-    role = F.coalesce(escape(F.col("role")), F.lit(NO_ROLE))
-    head = F.concat(F.lit("<s>[ROLE]"), role, F.lit("[/ROLE]"))
-    turns = messages.select(
-        "conv_id", F.struct("turn", "copy", head.alias("head"), escape(F.col("text")).alias("body"),
-                            F.coalesce(F.col("role") == LOSS_ROLE, F.lit(False)).alias("loss")).alias("t"))
-    chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    def marked(t: Column) -> Column:
+        role = F.coalesce(escape(t["role"]), F.lit(NO_ROLE))
+        return F.struct(F.concat(F.lit("<s>[ROLE]"), role, F.lit("[/ROLE]")).alias("head"),
+                        escape(t["text"]).alias("body"),
+                        F.coalesce(t["role"] == LOSS_ROLE, F.lit(False)).alias("loss"))
+
+    chats = (messages.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("t"))
+             .select("conv_id", F.transform("t", marked).alias("turns")))
     tail = "</s>"
     spans = F.aggregate(
         "turns", F.struct(F.lit(0).cast("long").alias("end"),

@@ -101,20 +101,47 @@ class Packer:
         self.waiting = [piece for piece, left in zip(waiting, alive) if left]
 
 
+def tokens_within(text: str, sizes: np.ndarray, spans: list[dict]) -> np.ndarray:
+    """1 for each token that holds a part of the spans, else 0.
+
+    ``sizes`` has the bytes of each of the text's tokens.  A span is a
+    ``start`` (from 0) and a ``length`` in characters; what lies beyond the
+    text is ignored.
+    """
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    at = np.cumsum([0, *(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))])
+    edges = np.array([(s["start"], s["start"] + s["length"]) for s in spans if s], np.int64).reshape(-1, 2)
+    edges = at[np.clip(edges, 0, len(points))]
+    edges = edges[edges[:, 0] < edges[:, 1]]
+    ends = np.cumsum(sizes)
+    steps = np.zeros(len(sizes) + 1, np.int64)
+    np.add.at(steps, np.searchsorted(ends, edges[:, 0], side="right"), 1)
+    np.add.at(steps, np.searchsorted(ends - sizes, edges[:, 1]), -1)
+    return (np.cumsum(steps[:-1]) > 0).astype(np.int32)
+
+
 def pack_documents(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id", text: str = "text",
                    max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS,
-                   max_loss: int | None = None, end_id: int = END_ID) -> DataFrame:
+                   max_loss: int | None = None, end_id: int = END_ID, loss_spans: str | None = None) -> DataFrame:
     """Pieces of all documents with their places in sequences.
 
     A document's tokens are its byte-level BPE ids and then ``end_id``.  The
-    name of the special token in a text gives that token's id.  All tokens
-    bear loss but the first, which nothing predicts.  ``ids`` holds a
-    piece's tokens as little-endian 32-bit integers.  A null text counts as
+    name of the special token in a text gives that token's id.  ``ids`` holds
+    a piece's tokens as little-endian 32-bit integers.  A null text counts as
     empty.  ``max_loss`` defaults to ``max_tokens``.  Sequence numbers are
     unique, not consecutive.
+
+    For instruction data, ``loss_spans`` names a column of arrays of
+    ``start`` and ``length`` in characters, as rendered chats have.  Only
+    tokens that hold a part of a span bear loss, and the end does if the
+    token before it does; a null array has no spans.  Without that column all
+    tokens bear loss.  The first token never does, since nothing predicts it.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = parse_ranks(vocabulary)
+        sizes = np.zeros(len(ranks) + 1, np.int64)
+        sizes[list(ranks.values())] = [len(token) for token in ranks]
+        sizes[-1] = len(SPECIAL)
         coder = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         words = WordIds(coder.encode_ordinary)
         end, special = np.array([[end_id], [len(ranks)]], "<u4")
@@ -127,10 +154,14 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id"
 
         rows: list[tuple] = []
         for batch in batches:
-            for doc, body in zip(*batch.columns):
-                parts = map(words.encode_whole, (body.as_py() or "").split(SPECIAL))
+            for doc, body, *spans in zip(*batch.columns):
+                content = body.as_py() or ""
+                parts = map(words.encode_whole, content.split(SPECIAL))
                 ids = np.frombuffer(special.tobytes().join(parts) + end.tobytes(), "<u4")
                 loss = np.ones(len(ids), np.int32)
+                if spans:
+                    loss[:-1] = tokens_within(content, sizes[ids[:-1]], spans[0].as_py() or [])
+                    loss[-1] = loss[-2:][0]
                 loss[0] = 0
                 rows.extend(packer.add(doc.as_py(), ids, loss))
                 if len(rows) >= 2000:
@@ -141,7 +172,8 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id"
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()),
                         ("offset", pa.int64())])
-    chosen = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
+    chosen = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"),
+                         *([F.col(f"`{loss_spans}`").alias("spans")] if loss_spans else []))
     return chosen.mapInArrow(pack, PIECES)
 
 

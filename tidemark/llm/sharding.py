@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import documents
+from tidemark.llm.tables import documents, new_name
 from tidemark.session import stage
 
 SHARDS = 40
@@ -45,18 +45,19 @@ def number_within(rows: DataFrame, group: str, to: str = "slot") -> DataFrame:
 
     Rows are numbered per group and input partition, and each part starts
     where the earlier parts of its group end, so no group meets in one task.
-    ``rows`` is stored first, which fixes the order.
+    ``rows`` is stored first, which fixes the order.  An existing column
+    named ``to`` is replaced.
     """
-    parts = stage(rows.withColumn("_part", F.spark_partition_id())
-                  .withColumn("_row", F.monotonically_increasing_id()))
-    sizes = parts.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = F.sum("_size").over(Window.partitionBy(group).orderBy("_part")) - F.col("_size")
-    starts = sizes.select(F.col(group).alias("_group"), F.col("_part").alias("_of"), earlier.alias("_start"))
-    within = F.row_number().over(Window.partitionBy(group, "_part").orderBy("_row")) - 1
-    return (parts.withColumn("_within", within)
-            .join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of")))
-            .withColumn(to, F.col("_start") + F.col("_within"))
-            .select(*rows.columns, to))
+    part, row, within, start, of_group, of_part = (
+        new_name(rows, name) for name in ("part", "row", "within", "start", "of_group", "of_part"))
+    parts = stage(rows.withColumn(part, F.spark_partition_id()).withColumn(row, F.monotonically_increasing_id()))
+    sizes = parts.groupBy(F.col(group).alias(of_group), F.col(part).alias(of_part)).agg(F.count(F.lit(1)).alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy(of_group).orderBy(of_part)) - F.col("size")
+    starts = sizes.select(of_group, of_part, earlier.alias(start))
+    numbered = parts.withColumn(within, F.row_number().over(Window.partitionBy(group, part).orderBy(row)) - 1)
+    return (numbered.join(starts, F.col(group).eqNullSafe(F.col(of_group)) & (F.col(part) == F.col(of_part)))
+            .select(*(f"`{c}`" for c in rows.columns if c.lower() != to.lower()),
+                    (F.col(start) + F.col(within)).alias(to)))
 
 
 def shard_layout(spark: SparkSession, root: str) -> DataFrame:
