@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.lowstock import products
-from tidemark.session import new_work_dir
+from tidemark.session import new_work_dir, stage
 from tidemark.streaming import versions
 
 STORE_SCHEMA = ("partition int, key string, id string, name string, stock int, "
@@ -56,7 +56,8 @@ def offset_batches(decoded: DataFrame, batches: int) -> DataFrame:
 
 def materialize(spark: SparkSession, root: str, store_path: str, batches: int = 4) -> DataFrame:
     """Build the store by merging the product log in ``batches`` steps."""
-    numbered = offset_batches(products(spark, root), batches)
+    # Decoded once; every step reads the stored rows.
+    numbered = offset_batches(stage(products(spark, root)), batches)
     for b in range(batches):
         apply_batch(spark, store_path, numbered.where(F.col("batch") == b).drop("batch"), b)
     return read_store(spark, store_path)
