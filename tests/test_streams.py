@@ -151,3 +151,11 @@ def test_jobs_without_low_stock_give_no_rows(spark, sf_small):
     pq.write_table(log.filter(pc.is_null(log["value"])), f"{root}/product_records.parquet")
     for job in (streams.low_stock_alerts_stream, streams.low_stock_table_stream, alerts.sink_roundtrip):
         assert job(spark, root).count() == 0
+
+
+@pytest.mark.parametrize("query", [streams.source_stream])
+def test_stream_reads_a_table_saved_as_a_folder(spark, sf_small, tmp_path, query):
+    folder = f"{tmp_path}/product_records.parquet"
+    spark.read.parquet(f"{sf_small}/product_records.parquet").repartition(3).write.parquet(folder)
+    want = _rows(query(spark, sf_small).select("partition", "offset"))
+    assert want and _rows(query(spark, str(tmp_path)).select("partition", "offset")) == want
