@@ -54,19 +54,17 @@ def send(records: DataFrame, out: str, batch_id: int, broker: str | None = None)
 def alerts_to_topic(spark: SparkSession, source: DataFrame, work: str, broker: str | None = None) -> None:
     """Low-stock alerts of a product log, sent as each micro-batch arrives."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        records = keyed_records(new_positions(spark, batch, f"{work}/state", batch_id), once=False)
-        rows = alert_output_rows(with_decoded(records, PRODUCT_FIELDS)).where("output = 'sink'")
+        rows = alert_output_rows(new_positions(spark, batch, f"{work}/state", batch_id)).where("output = 'sink'")
         send(topic_records(rows.withColumn("order", F.col("source_offset")), "alerts"), f"{work}/out", batch_id, broker)
-    run_stream(source, f"{work}/checkpoint", process)
+    run_stream(with_decoded(keyed_records(source, once=False), PRODUCT_FIELDS), f"{work}/checkpoint", process)
 
 
 def fraud_feed_to_topic(spark: SparkSession, source: DataFrame, work: str, broker: str | None = None) -> None:
     """Masked purchases of a user-events log, keyed by user and sent as each micro-batch arrives."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        records = keyed_records(new_positions(spark, batch, f"{work}/state", batch_id), once=False)
-        rows = fraud_output_rows(with_decoded(records, USER_EVENT_FIELDS)).where("output = 'sink'")
+        rows = fraud_output_rows(new_positions(spark, batch, f"{work}/state", batch_id)).where("output = 'sink'")
         send(topic_records(rows.withColumn("order", F.col("source_offset")), "fraud"), f"{work}/out", batch_id, broker)
-    run_stream(source, f"{work}/checkpoint", process)
+    run_stream(with_decoded(keyed_records(source, once=False), USER_EVENT_FIELDS), f"{work}/checkpoint", process)
 
 
 def table_to_topic(spark: SparkSession, source: DataFrame, work: str, broker: str | None = None,
