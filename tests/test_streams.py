@@ -153,7 +153,7 @@ def test_jobs_without_low_stock_give_no_rows(spark, sf_small):
         assert job(spark, root).count() == 0
 
 
-@pytest.mark.parametrize("query", [streams.source_stream])
+@pytest.mark.parametrize("query", [streams.source_stream, streams.product_store_stream])
 def test_stream_reads_a_table_saved_as_a_folder(spark, sf_small, tmp_path, query):
     folder = f"{tmp_path}/product_records.parquet"
     spark.read.parquet(f"{sf_small}/product_records.parquet").repartition(3).write.parquet(folder)
