@@ -9,16 +9,22 @@ from __future__ import annotations
 
 import json
 import os
+import random
+import subprocess
+import sys
 import tempfile
+from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tidemark.plans import alerts, fraud, lowstock, streams
 from tidemark.sources.logs import read_log_stream
-from tidemark.streaming.keyed import read_latest_products
+from tidemark.streaming.keyed import MatchFilter, read_latest_products
 from tidemark.streaming.runner import read_outputs
 
 
@@ -159,3 +165,31 @@ def test_stream_reads_a_table_saved_as_a_folder(spark, sf_small, tmp_path, query
     spark.read.parquet(f"{sf_small}/product_records.parquet").repartition(3).write.parquet(folder)
     want = _rows(query(spark, sf_small).select("partition", "offset"))
     assert want and _rows(query(spark, str(tmp_path)).select("partition", "offset")) == want
+
+
+def test_match_filter_loads_where_the_library_is_not_installed(tmp_path):
+    (tmp_path / "filter").write_bytes(cloudpickle.dumps(MatchFilter()))
+    subprocess.run([sys.executable, "-I", "-c", "import pickle; pickle.load(open('filter', 'rb'))"],
+                   cwd=tmp_path, check=True)
+
+
+def test_match_filter_keeps_the_keys_of_a_group_apart():
+    # Made-up records: three keys in one group, in batches that repeat earlier records.
+    rng = random.Random(5)
+    log = [(rng.choice("abc"), offset, rng.random() < 0.5) for offset in range(60)]
+    state, matched, want, got = {}, {}, {}, {}
+    for key, offset, matches in log:
+        want[offset] = matches or matched.get(key, False)
+        matched[key] = matches
+    newest = SimpleNamespace(getValue=state.get, updateValue=state.__setitem__)
+    table = MatchFilter()
+    table.init(SimpleNamespace(getMapState=lambda *_: newest))
+    for start in range(0, 60, 12):
+        batch = log[max(start - 5, 0):start + 12] + log[start:start + 3]
+        rng.shuffle(batch)
+        rows = pd.DataFrame(batch, columns=["key", "offset", "matches"]).assign(changes=False)
+        for out in table.handleInputRows((0, 1), iter([rows[:7], rows[7:]]), None):
+            assert out["offset"].is_unique
+            for offset, changes in zip(out["offset"], out["changes"]):
+                got.setdefault(offset, bool(changes))
+    assert got == want
